@@ -35,7 +35,7 @@ def exact_mean(c: Column, integral: bool = False) -> Column:
     twice. Summing exactly and dividing once keeps seventeen or more places
     before the final rounding.
     """
-    total = F.sum(c.cast("decimal(38,0)") if integral else c)
+    total = F.sum(c).cast("decimal(20,0)") if integral else F.sum(c)
     return F.try_divide(total, F.count(c).cast("decimal(20,0)"))
 
 

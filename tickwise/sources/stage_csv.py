@@ -17,7 +17,11 @@ from tickwise.schemas import CLEAN_BARS
 
 DATE_FORMAT = "yyyy-MM-dd"
 TIMESTAMP_FORMAT = "yyyy/MM/dd HH:mm:ss.SSS"
-CSV_OPTIONS = {"sep": ";", "quote": '"', "escape": '"', "header": "true", "encoding": "UTF-8"}
+CSV_OPTIONS = {"sep": ";", "quote": '"', "escape": '"', "header": "true", "encoding": "UTF-8",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Text is written and read exactly: no trimming, so leading and trailing spaces survive.
+EXPORT_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "header": "true", "quoteAll": "false",
+                  "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 # Column -> (kind, decimal mark) for the clean stage.
 CLEAN_SPEC = {
@@ -80,12 +84,9 @@ def write_export_csv(df: DataFrame, path: str, header: list[str]) -> None:
     is written by a single task to give one file.
     """
     renamed = df.toDF(*header)
-    (renamed.coalesce(1).write.mode("overwrite")
-     .option("header", "true").option("sep", ",").option("quote", '"').option("escape", '"')
-     .option("quoteAll", "false").option("emptyValue", "").csv(path))
+    renamed.coalesce(1).write.mode("overwrite").options(**EXPORT_OPTIONS).csv(path)
 
 
 def read_export_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     strings = StructType([StructField(c, StringType(), True) for c in columns])
-    return (spark.read.schema(strings).option("header", "true").option("sep", ",").option("quote", '"')
-            .option("escape", '"').option("multiLine", "true").csv(path))
+    return spark.read.schema(strings).options(**EXPORT_OPTIONS).option("multiLine", "true").csv(path)
