@@ -69,24 +69,39 @@ def split_valid(raw: DataFrame, date_range: tuple[int, int] | None = None) -> tu
     return valid_rows(validated), rejected_rows(validated)
 
 
-def dedupe_bars(valid: DataFrame) -> DataFrame:
-    """One bar per (stock_id, price_date): the earliest extraction, ties by the smallest close,
-    open, high, low, then volume with NULL first.
+def dedupe_keys(valid: DataFrame) -> DataFrame:
+    """Per (stock_id, price_date), the best row so far as one ordering struct ``k``.
 
-    Returns the raw columns with ``price_date`` as a ``date``. The ``min`` of a
-    struct is an ordinary aggregate, so Spark computes it partially before the
-    shuffle on the key.
+    The struct orders by extraction time, then close, open, high, low, then
+    volume with NULL first, so its ``min`` is the row to keep. Being a plain
+    ``min``, it is computed partially before the shuffle, and partial results
+    from separate batches merge with another ``min`` (see ``merge_keys``).
     """
     keyed = valid.select(
         "stock_id", v.parsed_date("price_date").alias("price_date"),
         F.struct(F.col("extraction_timestamp"), F.col("close_price"), F.col("open_price"),
                  F.col("high_price"), F.col("low_price"), F.col("volume").isNotNull().alias("has_volume"),
                  F.col("volume"), F.col("symbol")).alias("k"))
-    best = keyed.groupBy("stock_id", "price_date").agg(F.min("k").alias("k"))
+    return merge_keys(keyed)
+
+
+def merge_keys(keyed: DataFrame) -> DataFrame:
+    """Merge (stock_id, price_date, k) rows, keeping the smallest ``k`` per key."""
+    return keyed.groupBy("stock_id", "price_date").agg(F.min("k").alias("k"))
+
+
+def expand_keys(best: DataFrame) -> DataFrame:
+    """The raw bar columns (with a ``date`` price_date) from (stock_id, price_date, k)."""
     return best.select("stock_id", "k.symbol", "price_date", *[F.col("k." + c).alias(c) for c in PRICE_COLUMNS],
                        "k.volume", "k.extraction_timestamp")
 
 
+def dedupe_bars(valid: DataFrame) -> DataFrame:
+    """One bar per (stock_id, price_date): the earliest extraction, ties by the smallest close,
+    open, high, low, then volume with NULL first. ``price_date`` becomes a ``date``."""
+    return expand_keys(dedupe_keys(valid))
+
+
 def enrich(bars: DataFrame) -> DataFrame:
     """Add price change, change percent and daily return, and type prices as doubles.
 

@@ -465,3 +465,65 @@ def daily_run_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quality_issues(spark: SparkSession, base_dir: str) -> DataFrame:
     return monitoring.quality_issues(_t(spark, base_dir, "quality_checks"))
+
+
+# Streams and the daily pipeline ---------------------------------------------------------------------
+
+def _table_file(base_dir: str, name: str) -> str:
+    from tickwise.sources.tables import table_path
+    return table_path(base_dir, name)
+
+
+def indicator_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Indicators kept current from a stream of raw bars; the result after all input has arrived."""
+    from tickwise.streaming import indicator_stream as stream
+    out = new_run_dir(spark, "indicator-stream")
+    stream.indicator_stream(spark, _table_file(base_dir, "raw_bars"), out)
+    return stream.current_indicators(spark, out).select(*stream.OUTPUT_COLUMNS)
+
+
+def streaming_clean_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clean stage maintained from a stream of raw bars, with rejects appended as they arrive."""
+    from tickwise.streaming import clean_stream
+    out = new_run_dir(spark, "clean-stream")
+    clean_stream.clean_stream(spark, _table_file(base_dir, "raw_bars"), out)
+    return clean_stream.cleaned(spark, out).select(*CLEAN_COLUMNS)
+
+
+def streaming_quote_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw bars landed exactly once from a stream of quote replies."""
+    from tickwise.streaming import quote_extract
+    out = new_run_dir(spark, "quote-stream")
+    quote_extract.land_quotes(spark, _table_file(base_dir, "quote_payloads"), out)
+    return quote_extract.landed_bars(spark, out)
+
+
+def streaming_daily_run_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-day run statistics over all dates, maintained from a stream of run-log rows."""
+    from tickwise.streaming import run_stats
+    out = new_run_dir(spark, "run-stats-stream")
+    run_stats.run_stats_stream(spark, _table_file(base_dir, "etl_runs"), out)
+    return run_stats.current_stats(spark, out)
+
+
+def snapshot_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stock-comparison snapshot after the indicator stream has applied every raw bar."""
+    from tickwise.streaming import indicator_stream as stream
+    from tickwise.streaming.snapshots import snapshot_hook
+    out = new_run_dir(spark, "snapshot-stream")
+    listings = _t(spark, base_dir, "listings")
+    run_ts = newest_extraction(_t(spark, base_dir, "raw_bars"))
+    stream.indicator_stream(spark, _table_file(base_dir, "raw_bars"), out,
+                            on_batch=snapshot_hook(out, listings, f"{out}/snapshots", run_ts))
+    return store.read_current(spark, f"{out}/snapshots/stock_comparison")
+
+
+def daily_etl_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Extract, clean, indicators and load from the landed quote replies, one logged row per stage."""
+    import datetime as dt
+
+    from tickwise.plans.pipeline import RunPaths
+    from tickwise.plans.pipeline import daily_etl_run as run_pipeline
+    out = new_run_dir(spark, "daily-etl")
+    run_ts = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    return run_pipeline(spark, _t(spark, base_dir, "quote_payloads"), run_ts, RunPaths(out))

@@ -94,7 +94,7 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     A replayed batch overwrites its own folder, so every batch lands exactly
     once however often it is retried.
     """
-    df.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch={batch_id:012d}")
+    df.write.mode("overwrite").parquet(batch_path(table_dir, batch_id))
 
 
 def read_batches(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
@@ -102,4 +102,32 @@ def read_batches(spark: SparkSession, table_dir: str, schema: StructType) -> Dat
     if not exists(spark, table_dir):
         from pyspark.sql import functions as F
         return spark.createDataFrame([], schema).withColumn("batch", F.lit(None).cast("long"))
+    if not batch_ids(spark, table_dir):
+        from pyspark.sql import functions as F
+        return spark.createDataFrame([], schema).withColumn("batch", F.lit(None).cast("long"))
     return spark.read.schema(schema).option("basePath", table_dir).parquet(f"{table_dir.rstrip('/')}/batch=*")
+
+
+def batch_ids(spark: SparkSession, table_dir: str) -> list[int]:
+    """Batch numbers present under a per-batch table folder."""
+    fs, hpath, _ = _fs(spark, table_dir)
+    if not fs.exists(hpath):
+        return []
+    ids = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch="):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
+def batch_path(table_dir: str, batch_id: int) -> str:
+    return f"{table_dir.rstrip('/')}/batch={batch_id:012d}"
+
+
+def as_stream_path(spark: SparkSession, path: str) -> str:
+    """A path a file stream can watch: a folder as is, a single file as a one-file glob."""
+    fs, hpath, _ = _fs(spark, path)
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return path[:-1] + "[" + path[-1] + "]"
+    return path
