@@ -91,8 +91,9 @@ FROM lagged"""
 
 SERIES = """
 WITH s AS (
-    SELECT stock_id, price_date, CAST(arg_min(close_price, price_id) AS DOUBLE) AS close_price
-    FROM daily_bars GROUP BY stock_id, price_date
+    SELECT stock_id, price_date, CAST(close_price AS DOUBLE) AS close_price FROM (
+        SELECT *, row_number() OVER (PARTITION BY stock_id, price_date ORDER BY price_id) AS rn FROM daily_bars)
+    WHERE rn = 1
 ), w AS (
     SELECT *, row_number() OVER (PARTITION BY stock_id ORDER BY price_date) AS bar,
            list(close_price) OVER (PARTITION BY stock_id ORDER BY price_date
@@ -110,9 +111,10 @@ BB_SD = f"sqrt(list_reduce(list_transform(l[-20:], lambda x: (x - {BB_MEAN}) * (
 
 LATEST_RSI = """
 WITH r AS (
-    SELECT stock_id, arg_max(indicator_value, (indicator_date, indicator_id)) AS rsi,
-           max(indicator_date) AS indicator_date
-    FROM indicator_values WHERE lower(indicator_type) = 'rsi' GROUP BY stock_id
+    SELECT stock_id, indicator_value AS rsi, indicator_date FROM (
+        SELECT *, row_number() OVER (PARTITION BY stock_id ORDER BY indicator_date DESC, indicator_id DESC) AS rn
+        FROM indicator_values WHERE lower(indicator_type) = 'rsi')
+    WHERE rn = 1
 )"""
 
 STOCK_COMPARISON = f"""
@@ -205,24 +207,32 @@ ORACLE_SQL: dict[str, str] = {
     "active_stocks": "SELECT stock_id, symbol, company_name FROM listings WHERE is_active ORDER BY symbol",
 
     "unusable_payloads": """
+WITH v AS (
+    SELECT *, CASE WHEN json_valid(json_response) THEN json_response END AS parsed FROM quote_payloads
+), j AS (
+    SELECT *, coalesce(json_type(parsed) = 'OBJECT', false) AS ok,
+           CASE WHEN json_type(parsed) = 'OBJECT' THEN parsed END AS body
+    FROM v
+)
 SELECT payload_id, stock_id, symbol, extraction_timestamp, http_status_code,
        CASE WHEN json_response IS NULL THEN 'no body'
             WHEN NOT ok THEN 'not json' ELSE 'no series' END AS reason,
-       CASE WHEN ok THEN coalesce(json_response ->> 'Note', json_response ->> 'Error Message',
-                                  json_response ->> 'Information') END AS message
-FROM (SELECT *, coalesce(json_valid(json_response) AND json_type(json_response) = 'OBJECT', false) AS ok
-      FROM quote_payloads)
+       coalesce(body ->> 'Note', body ->> 'Error Message', body ->> 'Information') AS message
+FROM j
 WHERE NOT ok
-   OR coalesce(json_type(json_response -> '$."Time Series (Daily)"') <> 'OBJECT', true)
-   OR coalesce(len(json_keys(json_response, '$."Time Series (Daily)"')) = 0, true)""",
+   OR coalesce(json_type(body -> '$."Time Series (Daily)"') <> 'OBJECT', true)
+   OR coalesce(len(json_keys(body, '$."Time Series (Daily)"')) = 0, true)""",
 
     "extract_quote_payloads": """
-WITH e AS (
-    SELECT payload_id, stock_id, symbol, extraction_timestamp, json_response,
-           unnest(json_keys(json_response, '$."Time Series (Daily)"')) AS k
-    FROM quote_payloads
-    WHERE coalesce(json_valid(json_response) AND json_type(json_response) = 'OBJECT', false)
-      AND json_type(json_response -> '$."Time Series (Daily)"') = 'OBJECT'
+WITH v AS (
+    SELECT *, CASE WHEN json_valid(json_response) THEN json_response END AS parsed FROM quote_payloads
+), o AS (
+    SELECT *, CASE WHEN json_type(parsed) = 'OBJECT' THEN parsed END AS body FROM v
+), e AS (
+    SELECT payload_id, stock_id, symbol, extraction_timestamp, body AS json_response,
+           unnest(json_keys(body, '$."Time Series (Daily)"')) AS k
+    FROM o
+    WHERE json_type(body -> '$."Time Series (Daily)"') = 'OBJECT'
 ), f AS (
     SELECT *, json_response -> ('$."Time Series (Daily)"."' || k || '"') AS bar FROM e
 )
@@ -317,11 +327,11 @@ WHERE l.is_active
 GROUP BY l.stock_id, l.symbol, l.company_name""",
 
     "latest_price": """
-SELECT l.symbol, arg_max(b.price_date, (b.price_date, b.price_id)) AS price_date,
-       arg_max(b.close_price, (b.price_date, b.price_id)) AS close_price,
-       arg_max(b.daily_return, (b.price_date, b.price_id)) AS daily_return
-FROM listings l JOIN daily_bars b ON b.stock_id = l.stock_id
-GROUP BY l.symbol""",
+SELECT symbol, price_date, close_price, daily_return FROM (
+    SELECT l.symbol, b.price_date, b.close_price, b.daily_return,
+           row_number() OVER (PARTITION BY l.stock_id ORDER BY b.price_date DESC, b.price_id DESC) AS rn
+    FROM listings l JOIN daily_bars b ON b.stock_id = l.stock_id)
+WHERE rn = 1""",
 
     "moving_average_as_of": """
 WITH req AS (
