@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tickwise.operators import indicators
-from tickwise.operators.kernels import FrameState, RecurrenceState
+from tickwise.operators.kernels import advance_stock
 from tickwise.sources.tables import read_table
 
 START = dt.date(2020, 1, 1)
@@ -167,11 +167,9 @@ def test_independent_of_row_order_and_partitioning(spark, sf01):
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.floats(min_value=0.01, max_value=10_000, allow_nan=False), min_size=1, max_size=80))
 def test_rsi_in_range_and_bands_ordered(closes):
-    rec, frame = RecurrenceState(), FrameState()
-    for c in closes:
-        *_, rsi = rec.step(c)
-        values = frame.step(c)
-        middle, upper, lower = values[4], values[5], values[6]
+    out, _ = advance_stock([(str(i), c) for i, c in enumerate(closes)], None)
+    for _, _, values in out:
+        rsi, middle, upper, lower = values[9], values[10], values[11], values[12]
         if rsi is not None:
             assert 0 <= rsi <= 100
         if middle is not None:

@@ -87,26 +87,31 @@ def moving_average_as_of(fundamentals: DataFrame, daily_bars: DataFrame, periods
     """Unrounded mean of up to N closes at or before each fundamentals snapshot date.
 
     An as-of lookup without a range join: requests are unioned into their
-    stock's bar sequence, after the bars of the same date. A running bar count
-    gives every row the index of the last bar at or before it, and a RANGE
-    frame over that index covers exactly the last N bars. Both windows share
-    one partitioning on ``stock_id``, so the plan has a single exchange and
-    never pairs requests with bars.
+    stock's bar sequence, after the bars of the same date. A running count
+    gives every row the index of the last bar at or before it, and a running
+    exact sum gives the prefix sum of closes up to that bar. The mean of the
+    last N bars is then (prefix now - prefix N bars earlier) / min(N, index),
+    where the earlier prefix comes from a RANGE frame on the bar index. Every
+    step is O(1) per row, both windows share one partitioning on
+    ``stock_id``, and requests are never paired with bars.
     """
     bars = daily_bars.select("stock_id", F.col("price_date").alias("d"), F.lit(0).alias("kind"),
                              "price_id", "close_price", F.lit(None).cast("long").alias("overview_id"))
     requests = fundamentals.select("stock_id", F.col("overview_date").alias("d"), F.lit(1).alias("kind"),
                                    F.lit(None).cast("long").alias("price_id"),
                                    F.lit(None).cast("decimal(15,4)").alias("close_price"), "overview_id")
-    seq = Window.partitionBy("stock_id").orderBy("d", "kind", "price_id", "overview_id")
+    seq = (Window.partitionBy("stock_id").orderBy("d", "kind", "price_id", "overview_id")
+           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     indexed = bars.unionByName(requests).select(
-        "*", F.sum(1 - F.col("kind")).over(seq.rowsBetween(Window.unboundedPreceding, 0)).alias("bar_idx"))
+        "*", F.sum(1 - F.col("kind")).over(seq).alias("bar_idx"),
+        F.coalesce(F.sum("close_price").over(seq), F.lit(0).cast("decimal(25,4)")).alias("prefix"))
     by_idx = Window.partitionBy("stock_id").orderBy("bar_idx")
-    means = [
-        F.try_divide(F.sum("close_price").over(by_idx.rangeBetween(-(n - 1), 0)),
-                     F.count("close_price").over(by_idx.rangeBetween(-(n - 1), 0)).cast("decimal(20,0)"))
-        .cast("double").alias(f"m{n}")
-        for n in periods]
+    means = []
+    for n in periods:
+        earlier = F.coalesce(F.first("prefix").over(by_idx.rangeBetween(-n, -n)), F.lit(0).cast("decimal(25,4)"))
+        count = F.least(F.col("bar_idx"), F.lit(n)).cast("decimal(20,0)")
+        means.append(F.when(F.col("bar_idx") > 0, F.try_divide(F.col("prefix") - earlier, count))
+                     .cast("double").alias(f"m{n}"))
     looked_up = indexed.select("*", *means).filter(F.col("kind") == 1)
     return looked_up.select(
         "overview_id", "stock_id", F.col("d").alias("overview_date"),
@@ -187,26 +192,34 @@ def sma_trend(listings: DataFrame, daily_bars: DataFrame, as_of=None, days: int
     """Recent closes of active stocks with trailing 10- and 50-row means and a trend label.
 
     The means use partial frames at the start of a history and are computed
-    over the whole history before the date filter; the label compares the
-    exact, unrounded means.
+    over the whole history before the date filter. Each is an exact decimal
+    difference of running sums, (prefix now - prefix n rows back) / min(n,
+    row), so a row costs O(1) whatever the frame length; the label compares
+    the exact means by cross-multiplication.
     """
     rows = active(listings).select("stock_id", "symbol").join(daily_bars, "stock_id")
     w = Window.partitionBy("stock_id").orderBy("price_date", "price_id")
+    running = rows.select("stock_id", "symbol", "price_date", "price_id", "close_price",
+                          F.row_number().over(w).alias("_row"),
+                          F.sum("close_price").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_prefix"))
+    zero = F.lit(0).cast("decimal(25,4)")
 
-    def trailing_mean(n: int):
-        frame = w.rowsBetween(-(n - 1), 0)
-        return F.try_divide(F.sum("close_price").over(frame), F.count("close_price").over(frame).cast("decimal(20,0)"))
+    def window_sum(n: int):
+        return F.col("_prefix") - F.coalesce(F.lag("_prefix", n).over(w), zero)
+
+    sums = running.select("*", window_sum(10).alias("_s10"), window_sum(50).alias("_s50"),
+                          F.least(F.col("_row"), F.lit(10)).alias("_n10"), F.least(F.col("_row"), F.lit(50)).alias("_n50"))
+    recent = sums.filter(since("price_date", as_of, days))
+    left, right = F.col("_s10") * F.col("_n50"), F.col("_s50") * F.col("_n10")
+    trend = F.when(left > right, "Bullish").when(left < right, "Bearish").otherwise("Neutral")
+
+    def mean(total: str, count: str):
+        return F.round(F.try_divide(F.col(total), F.col(count).cast("decimal(20,0)")), 2).cast("decimal(38,2)")
 
-    means = rows.select("symbol", "price_date", "price_id", "close_price",
-                        trailing_mean(10).alias("m10"), trailing_mean(50).alias("m50"))
-    recent = means.filter(since("price_date", as_of, days))
-    trend = (F.when(F.col("m10") > F.col("m50"), "Bullish").when(F.col("m10") < F.col("m50"), "Bearish")
-             .otherwise("Neutral"))
     return (recent.orderBy("symbol", "price_date", "price_id")
             .select("symbol", "price_date",
                     F.round("close_price", 2).cast("decimal(38,2)").alias("close_price"),
-                    F.round("m10", 2).cast("decimal(38,2)").alias("sma_10"),
-                    F.round("m50", 2).cast("decimal(38,2)").alias("sma_50"),
+                    mean("_s10", "_n10").alias("sma_10"), mean("_s50", "_n50").alias("sma_50"),
                     trend.alias("trend_signal")))
 
 
