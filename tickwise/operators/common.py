@@ -62,11 +62,13 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     A global sort range-partitions the rows; each partition is numbered
     locally and shifted by the row counts of the partitions before it (one
     small aggregate, one row per partition). This is the DataFrame form of
-    ``zipWithIndex``. ``order`` must end in a unique tie-breaker.
+    ``zipWithIndex``. ``order`` must end in a unique tie-breaker. The sorted,
+    tagged rows are checkpointed to the session's checkpoint folder, so both
+    passes see the same partitions even if an executor is lost in between.
     """
     ordered = df.orderBy(*order).select("*", F.spark_partition_id().alias("_part"),
                                         F.monotonically_increasing_id().alias("_mid"))
-    ordered = ordered.persist()
+    ordered = ordered.checkpoint(eager=True)
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     offsets = counts.select("_part", "_first",
                             (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))

@@ -134,14 +134,38 @@ def _fixed(col: str, places: int) -> str:
     return f"coalesce(CAST(round(CAST({col} AS DECIMAL(38,10)), {places}) AS DECIMAL(38,{places}))::VARCHAR, 'N/A')"
 
 
+DISPLAY_FIELDS = f"""symbol, company_name AS company, {_fixed('close_price', 2)} AS price,
+       {_fixed('open_price', 2)} AS open, {_fixed('high_price', 2)} AS high, {_fixed('low_price', 2)} AS low,
+       {_fixed('price_change_pct', 2)} AS change, {_fixed('daily_return', 2)} AS daily_return,
+       {_fixed('rsi_value', 1)} AS rsi, coalesce(format('{{:,}}', volume), 'N/A') AS volume,
+       strftime(price_date, '%d/%m/%Y') AS display_date,
+       CASE WHEN price_change_pct >= 0 THEN 'up' WHEN price_change_pct < 0 THEN 'down' END AS change_direction"""
+
 FORMATTED = f"""
-SELECT symbol, company_name AS company, {_fixed('close_price', 2)} AS price, {_fixed('open_price', 2)} AS open,
-       {_fixed('high_price', 2)} AS high, {_fixed('low_price', 2)} AS low, {_fixed('price_change_pct', 2)} AS change,
-       {_fixed('daily_return', 2)} AS daily_return, {_fixed('rsi_value', 1)} AS rsi,
-       coalesce(format('{{:,}}', volume), 'N/A') AS volume, strftime(price_date, '%d/%m/%Y') AS display_date,
-       CASE WHEN price_change_pct >= 0 THEN 'up' WHEN price_change_pct < 0 THEN 'down' END AS change_direction
+SELECT {DISPLAY_FIELDS}
 FROM ({STOCK_COMPARISON}) c"""
 
+SEARCH_FIELDS = ["symbol", "company", "price", "open", "high", "low", "change", "daily_return", "rsi", "volume",
+                 "display_date", "change_direction"]
+
+
+def _search(text: str, sort_col: str, descending: bool) -> str:
+    """Rows whose display fields contain ``text`` ignoring case, numbered in the typed sort order."""
+    match = " OR ".join(f"contains(lower({c}), lower('{text}'))" for c in SEARCH_FIELDS)
+    direction = "DESC" if descending else "ASC"
+    return f"""
+WITH f AS (
+    SELECT close_price, price_change_pct, rsi_value, open_price, high_price, low_price, company_name,
+           price_date, volume AS volume_value, {DISPLAY_FIELDS}
+    FROM ({STOCK_COMPARISON}) c
+)
+SELECT CAST(row_number() OVER (ORDER BY {sort_col} {direction} NULLS LAST, symbol, price_date, close_price,
+                                         volume_value) AS INTEGER) AS position,
+       {", ".join(SEARCH_FIELDS)}
+FROM f WHERE {match}
+ORDER BY position"""
+
+
 PRICE_RULES = [
     ("chk_positive_prices", "open_price > 0 AND high_price > 0 AND low_price > 0 AND close_price > 0"),
     ("chk_high_low", "high_price >= low_price"),
@@ -488,6 +512,8 @@ FROM listings l JOIN r ON r.stock_id = l.stock_id WHERE l.is_active""",
 
     "format_comparison": FORMATTED,
 
+    "search_comparison": _search("a", "price_change_pct", True),
+
     "export_comparison_csv": f"""
 SELECT symbol, company, price, open, high, low, change, daily_return, rsi, volume, display_date FROM ({FORMATTED})""",
 
