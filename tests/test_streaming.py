@@ -65,3 +65,26 @@ def test_run_stats_stream_equals_batch(spark, sf01):
     run_stats.run_stats_stream(spark, f"{base}/land/*", f"{base}/out")
     want = monitoring.finish_day_stats(monitoring.run_day_partials(runs))
     assert not diff(run_stats.current_stats(spark, f"{base}/out").collect(), want.collect())
+
+
+def test_snapshots_refresh_to_the_batch_tables(spark, sf01, raw):
+    from tickwise.operators import dashboard, reshape
+    from tickwise.sources import store
+    from tickwise.streaming.snapshots import snapshot_hook, refresh_snapshots
+
+    listings = read_table(spark, sf01, "listings")
+    run_ts = raw.agg(F.max("extraction_timestamp")).first()[0]
+    base = new_run_dir(spark, "snapshot-test")
+    land(raw, f"{base}/land", 3, ["stock_id", "price_date", "extraction_timestamp"])
+    out, snaps = f"{base}/out", f"{base}/snapshots"
+    indicator_stream.indicator_stream(spark, f"{base}/land/*", out, on_batch=snapshot_hook(out, listings, snaps, run_ts))
+    wide = indicators.with_indicators(clean.clean_bars(raw))
+    prices_rows = reshape.price_rows(wide, run_ts)
+    ind_rows = reshape.stored_indicator_rows(reshape.indicator_candidates(wide))
+    want_cmp = dashboard.stock_comparison(listings, prices_rows, ind_rows)
+    want_rsi = dashboard.latest_rsi(listings, ind_rows)
+    assert not diff(store.read_current(spark, f"{snaps}/stock_comparison").collect(), want_cmp.collect())
+    assert not diff(store.read_current(spark, f"{snaps}/latest_rsi").collect(), want_rsi.collect())
+    before = sorted(store.read_current(spark, f"{snaps}/stock_comparison").collect())
+    refresh_snapshots(spark, out, listings, snaps, run_ts)
+    assert sorted(store.read_current(spark, f"{snaps}/stock_comparison").collect()) == before

@@ -30,8 +30,13 @@ def clean_stream(spark: SparkSession, raw_path: str, out_dir: str, files_per_tri
     run_to_end(stream, clean_batch_handler(out_dir), f"{out_dir}/_checkpoint")
 
 
-def kept_keys(spark: SparkSession, kept_dir: str, up_to_batch: int | None = None) -> DataFrame:
-    """The merged best row per key over the partial folders (up to a batch number, if given)."""
+def kept_keys(spark: SparkSession, kept_dir: str, up_to_batch: int | None = None,
+              stocks: DataFrame | None = None) -> DataFrame:
+    """The merged best row per key over the partial folders (up to a batch number, if given).
+
+    ``stocks`` (a DataFrame with ``stock_id``) limits the merge to those stocks;
+    the filter runs before the merge's shuffle.
+    """
     from pyspark.sql import functions as F
     ids = store.batch_ids(spark, kept_dir)
     if up_to_batch is not None:
@@ -40,6 +45,8 @@ def kept_keys(spark: SparkSession, kept_dir: str, up_to_batch: int | None = None
         raise FileNotFoundError(f"no batches under {kept_dir}")
     paths = [store.batch_path(kept_dir, i) for i in ids]
     parts = spark.read.parquet(*paths).select("stock_id", "price_date", "k")
+    if stocks is not None:
+        parts = parts.join(stocks.select("stock_id").distinct(), "stock_id", "left_semi")
     return clean.merge_keys(parts).select("stock_id", F.col("price_date").cast("date"), "k")
 
 

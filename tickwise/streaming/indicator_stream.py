@@ -132,16 +132,26 @@ def indicator_stream(spark: SparkSession, raw_path: str, out_dir: str, files_per
     run_to_end(stream, indicator_batch_handler(out_dir, on_batch), f"{out_dir}/_checkpoint")
 
 
-def current_indicators(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per (stock_id, price_date), the indicator row from the latest batch that wrote it."""
+def current_indicators(spark: SparkSession, out_dir: str, stocks: DataFrame | None = None) -> DataFrame:
+    """Per (stock_id, price_date), the indicator row from the latest batch that wrote it.
+
+    ``stocks`` (a DataFrame with ``stock_id``) limits the result to those stocks, before the aggregation.
+    """
     schema = StructType([StructField(c, LongType() if c == "stock_id" else
                                      (DateType() if c == "price_date" else DoubleType()), True)
                          for c in OUTPUT_COLUMNS])
     rows = store.read_batches(spark, f"{out_dir}/rows", schema)
+    if stocks is not None:
+        rows = rows.join(stocks.select("stock_id").distinct(), "stock_id", "left_semi")
     best = rows.groupBy("stock_id", "price_date").agg(
         F.max_by(F.struct(*[c for c in OUTPUT_COLUMNS if c not in ("stock_id", "price_date")]), "batch").alias("r"))
     return best.select("stock_id", "price_date", "r.*")
 
 
+def batch_stocks(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame:
+    """The stocks whose indicator rows a batch wrote (advanced or repaired)."""
+    return spark.read.parquet(store.batch_path(f"{out_dir}/rows", batch_id)).select("stock_id").distinct()
+
+
 def late_bars(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.option("basePath", f"{out_dir}/late_bars").parquet(f"{out_dir}/late_bars/batch=*")

@@ -1,10 +1,12 @@
 """Dashboard snapshots kept current as the indicator stream advances.
 
-After each micro-batch the latest-RSI and stock-comparison tables are
-recomputed from the listings and from the stored-form price and indicator
-rows of the bars applied so far, and replace their previous versions. The
-refresh is a pure function of what the stream has applied, so refreshing
-again without new input gives the same tables.
+After each micro-batch the latest-RSI and stock-comparison rows of the stocks
+that batch touched are recomputed from the listings and from the stored-form
+price and indicator rows of those stocks' applied bars; the rows of every
+other stock carry over from the previous snapshot, since each stock's rows
+depend only on its own bars. Both tables are then replaced by a new version.
+A batch that touches no stock republishes the same tables, so refreshing
+without new input changes nothing.
 """
 
 from __future__ import annotations
@@ -14,25 +16,47 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwise.operators import clean, dashboard, reshape
 from tickwise.sources import store
 from tickwise.streaming.clean_stream import kept_keys
-from tickwise.streaming.indicator_stream import current_indicators
+from tickwise.streaming.indicator_stream import batch_stocks, current_indicators
 
+SNAPSHOTS = ("latest_rsi", "stock_comparison")
 
-def applied_wide(spark: SparkSession, stream_dir: str) -> DataFrame:
-    """Clean columns and indicator values of every bar the indicator stream has applied."""
-    bars = clean.enrich(clean.expand_keys(kept_keys(spark, f"{stream_dir}/kept")))
-    values = current_indicators(spark, stream_dir).drop("close_price")
+
+def applied_wide(spark: SparkSession, stream_dir: str, stocks: DataFrame | None = None) -> DataFrame:
+    """Clean columns and indicator values of the bars the indicator stream has applied (of ``stocks``)."""
+    bars = clean.enrich(clean.expand_keys(kept_keys(spark, f"{stream_dir}/kept", stocks=stocks)))
+    values = current_indicators(spark, stream_dir, stocks).drop("close_price")
     return bars.join(values, ["stock_id", "price_date"])
 
 
-def refresh_snapshots(spark: SparkSession, stream_dir: str, listings: DataFrame, snapshot_dir: str, run_ts) -> None:
-    wide = applied_wide(spark, stream_dir)
+def snapshot_rows(wide: DataFrame, listings: DataFrame, run_ts) -> dict[str, DataFrame]:
     prices = reshape.price_rows(wide, run_ts)
     rows = reshape.stored_indicator_rows(reshape.indicator_candidates(wide))
-    store.publish(dashboard.latest_rsi(listings, rows), f"{snapshot_dir}/latest_rsi")
-    store.publish(dashboard.stock_comparison(listings, prices, rows), f"{snapshot_dir}/stock_comparison")
+    return {"latest_rsi": dashboard.latest_rsi(listings, rows),
+            "stock_comparison": dashboard.stock_comparison(listings, prices, rows)}
+
+
+def refresh_snapshots(spark: SparkSession, stream_dir: str, listings: DataFrame, snapshot_dir: str, run_ts,
+                      batch_id: int | None = None) -> None:
+    """Replace both snapshot tables; with ``batch_id``, recompute only the stocks that batch touched."""
+    if batch_id is None:
+        fresh = snapshot_rows(applied_wide(spark, stream_dir), listings, run_ts)
+        for name in SNAPSHOTS:
+            store.publish(fresh[name], f"{snapshot_dir}/{name}")
+        return
+    touched = batch_stocks(spark, stream_dir, batch_id)
+    touched_listings = listings.join(touched, "stock_id", "left_semi")
+    fresh = snapshot_rows(applied_wide(spark, stream_dir, touched), touched_listings, run_ts)
+    for name in SNAPSHOTS:
+        table = f"{snapshot_dir}/{name}"
+        if store.current_version(spark, table) is None:
+            merged = fresh[name]
+        else:
+            kept = store.read_current(spark, table).join(touched_listings.select("symbol"), "symbol", "left_anti")
+            merged = kept.unionByName(fresh[name])
+        store.publish(merged, table)
 
 
 def snapshot_hook(stream_dir: str, listings: DataFrame, snapshot_dir: str, run_ts):
     def on_batch(spark: SparkSession, batch_id: int) -> None:
-        refresh_snapshots(spark, stream_dir, listings, snapshot_dir, run_ts)
+        refresh_snapshots(spark, stream_dir, listings, snapshot_dir, run_ts, batch_id)
     return on_batch
