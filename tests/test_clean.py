@@ -89,3 +89,10 @@ def test_valid_plus_rejected_equals_input(spark):
     assert validated.filter(F.col("is_valid_row").isNull()).count() == 0
     cleaned = clean.clean_bars(raw)
     assert cleaned.count() == cleaned.select("stock_id", "price_date").distinct().count()
+
+
+def test_intraday_range(spark):
+    df = spark.createDataFrame([(1, 10.0, 12.5, 9.0, 11.0)], "stock_id long, open_price double, high_price double, "
+                                                             "low_price double, close_price double")
+    r = clean.intraday_range(df).first()
+    assert (r.intraday_range, r.intraday_range_pct) == (3.5, 35.0)

@@ -15,6 +15,8 @@ from tickwise.session import new_run_dir
 from tickwise.sources import stage_csv, store
 from tickwise.sources.tables import read_table
 
+from compare import diff
+
 RUN_TS = dt.datetime(2025, 10, 19, 8, 0, 0)
 
 
@@ -95,7 +97,23 @@ def test_stage_csv_round_trip_keeps_text_and_values(spark, sf01):
                                   dt.datetime(2025, 1, 3, 4, 5, 6, 789123))], CLEAN_BARS)
     data = bars.unionByName(odd)
     stage_csv.write_stage_csv(data, f"{out}/{uuid.uuid4().hex}")
-    path = store.exists(spark, out) and out
-    back = stage_csv.read_stage_csv(spark, f"{path}/*")
+    back = stage_csv.read_stage_csv(spark, f"{out}/*")
     want = data.withColumn("extraction_timestamp", stage_csv.truncate_to_millis(F.col("extraction_timestamp")))
-    assert sorted(back.collect()) == sorted(want.collect())
+    assert not diff(back.collect(), want.collect())
+
+
+def test_raw_and_wide_stage_files_round_trip(spark, sf01):
+    out = new_run_dir(spark, "stage-csv-test")
+    raw = read_table(spark, sf01, "raw_bars")
+    stage_csv.write_stage(raw, f"{out}/raw", "raw")
+    back_raw = stage_csv.read_stage(spark, f"{out}/raw", "raw")
+    want_raw = raw.withColumn("extraction_timestamp", stage_csv.truncate_to_millis(F.col("extraction_timestamp")))
+    assert not diff(back_raw.collect(), want_raw.collect())
+
+    wide = indicators.with_indicators(clean.clean_bars(raw))
+    stage_csv.write_stage(wide, f"{out}/wide", "wide")
+    text = spark.read.text(f"{out}/wide").filter(F.col("value").startswith("stock_id")).first().value
+    assert text.split(";")[12:14] == ["sma_10", "sma_20"]
+    back = stage_csv.read_stage(spark, f"{out}/wide", "wide")
+    want = wide.withColumn("extraction_timestamp", stage_csv.truncate_to_millis(F.col("extraction_timestamp")))
+    assert not diff(back.collect(), want.collect())

@@ -123,6 +123,16 @@ def enrich(bars: DataFrame) -> DataFrame:
     ).select(*CLEAN_COLUMNS)
 
 
+def intraday_range(bars: DataFrame) -> DataFrame:
+    """Add the intraday range, high minus low, and that range as a percent of the open, both rounded.
+
+    The cleaning step computes these but the clean stage does not store them.
+    Prices must already be doubles, as in the clean stage.
+    """
+    h, lo, o = F.col("high_price"), F.col("low_price"), F.col("open_price")
+    return bars.select("*", r4(h - lo).alias("intraday_range"), r4((h - lo) / o * 100).alias("intraday_range_pct"))
+
+
 def clean_bars(raw: DataFrame, date_range: tuple[int, int] | None = None) -> DataFrame:
     """The 12-column clean stage from raw bars: validate, deduplicate, enrich."""
     valid, _ = split_valid(raw, date_range)

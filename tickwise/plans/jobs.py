@@ -9,15 +9,24 @@ under a fresh folder inside the session's shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.operators import clean, dashboard, dimension, indicators, monitoring, prices, quality, reshape
+from tickwise.operators.common import active
 from tickwise.plans import load
+from tickwise.plans.pipeline import RunPaths
+from tickwise.plans.pipeline import daily_etl_run as run_pipeline
 from tickwise.schemas import CLEAN_BARS, CLEAN_COLUMNS, WIDE_BARS
 from tickwise.session import new_run_dir
 from tickwise.sources import quotes, stage_csv, store
-from tickwise.sources.tables import read_table
+from tickwise.sources.tables import read_table, table_path
+from tickwise.streaming import clean_stream, quote_extract, run_stats
+from tickwise.streaming import indicator_stream as stream
+from tickwise.streaming.snapshots import snapshot_hook
 
 STORED = ["listings", "daily_bars", "indicator_values", "fundamentals", "etl_runs", "quality_checks"]
 
@@ -90,14 +99,12 @@ def latest_signals(spark: SparkSession, base_dir: str) -> DataFrame:
     cols = ["close_price", "sma_50", "sma_200", "rsi", "trend_signal", "cross_signal",
             "macd_signal_interpretation", "rsi_signal", "bb_position"]
     newest = wide.groupBy("stock_id").agg(F.max(F.struct("price_date", *cols)).alias("r"))
-    from tickwise.operators.common import active
     return (active(listings).select("stock_id", "symbol").join(newest, "stock_id")
             .select("stock_id", "symbol", "r.price_date", *[F.col("r." + c).alias(c) for c in cols]))
 
 
 def crossovers_from_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Golden and death crossing events of SMA 50 and SMA 200 over each stock's stored history."""
-    from pyspark.sql import Window
     listings = _t(spark, base_dir, "listings")
     smas = indicators.with_frame_indicators(_stored_series(spark, base_dir), sma_periods=(50, 200))
     w = Window.partitionBy("stock_id").orderBy("price_date")
@@ -236,8 +243,6 @@ def delete_stocks(spark: SparkSession, base_dir: str, stock_ids: DataFrame | Non
     Each table is rewritten without the deleted stocks; the result counts the
     rows that went and stayed, one row per table, from one flagged pass each.
     """
-    from functools import reduce
-
     out = new_run_dir(spark, "delete")
     listings = _t(spark, base_dir, "listings")
     ids = (stock_ids if stock_ids is not None else dimension.inactive_stock_ids(listings)).select(
@@ -470,13 +475,11 @@ def quality_issues(spark: SparkSession, base_dir: str) -> DataFrame:
 # Streams and the daily pipeline ---------------------------------------------------------------------
 
 def _table_file(base_dir: str, name: str) -> str:
-    from tickwise.sources.tables import table_path
     return table_path(base_dir, name)
 
 
 def indicator_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Indicators kept current from a stream of raw bars; the result after all input has arrived."""
-    from tickwise.streaming import indicator_stream as stream
     out = new_run_dir(spark, "indicator-stream")
     stream.indicator_stream(spark, _table_file(base_dir, "raw_bars"), out)
     return stream.current_indicators(spark, out).select(*stream.OUTPUT_COLUMNS)
@@ -484,7 +487,6 @@ def indicator_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def streaming_clean_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     """The clean stage maintained from a stream of raw bars, with rejects appended as they arrive."""
-    from tickwise.streaming import clean_stream
     out = new_run_dir(spark, "clean-stream")
     clean_stream.clean_stream(spark, _table_file(base_dir, "raw_bars"), out)
     return clean_stream.cleaned(spark, out).select(*CLEAN_COLUMNS)
@@ -492,7 +494,6 @@ def streaming_clean_bars(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def streaming_quote_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw bars landed exactly once from a stream of quote replies."""
-    from tickwise.streaming import quote_extract
     out = new_run_dir(spark, "quote-stream")
     quote_extract.land_quotes(spark, _table_file(base_dir, "quote_payloads"), out)
     return quote_extract.landed_bars(spark, out)
@@ -500,7 +501,6 @@ def streaming_quote_extract(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def streaming_daily_run_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-day run statistics over all dates, maintained from a stream of run-log rows."""
-    from tickwise.streaming import run_stats
     out = new_run_dir(spark, "run-stats-stream")
     run_stats.run_stats_stream(spark, _table_file(base_dir, "etl_runs"), out)
     return run_stats.current_stats(spark, out)
@@ -508,8 +508,6 @@ def streaming_daily_run_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def snapshot_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stock-comparison snapshot after the indicator stream has applied every raw bar."""
-    from tickwise.streaming import indicator_stream as stream
-    from tickwise.streaming.snapshots import snapshot_hook
     out = new_run_dir(spark, "snapshot-stream")
     listings = _t(spark, base_dir, "listings")
     run_ts = newest_extraction(_t(spark, base_dir, "raw_bars"))
@@ -520,10 +518,6 @@ def snapshot_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_etl_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Extract, clean, indicators and load from the landed quote replies, one logged row per stage."""
-    import datetime as dt
-
-    from tickwise.plans.pipeline import RunPaths
-    from tickwise.plans.pipeline import daily_etl_run as run_pipeline
     out = new_run_dir(spark, "daily-etl")
     run_ts = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     return run_pipeline(spark, _t(spark, base_dir, "quote_payloads"), run_ts, RunPaths(out))

@@ -112,9 +112,7 @@ INDICATOR_COLUMNS = [
     "bb_lower", "bb_width", "bb_position",
 ]
 SIGNAL_COLUMNS = ["trend_signal", "cross_signal", "macd_signal_interpretation", "rsi_signal", "bb_position"]
-NUMERIC_INDICATORS = [c for c in INDICATOR_COLUMNS if c not in SIGNAL_COLUMNS]
 
-WIDE_COLUMNS = CLEAN_COLUMNS + INDICATOR_COLUMNS
 WIDE_BARS = StructType(CLEAN_BARS.fields + [
     StructField(c, StringType() if c in SIGNAL_COLUMNS else DoubleType(), True) for c in INDICATOR_COLUMNS])
 

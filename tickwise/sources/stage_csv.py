@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tickwise.schemas import CLEAN_BARS
+from tickwise.schemas import CLEAN_BARS, INDICATOR_COLUMNS, RAW_BARS, SIGNAL_COLUMNS, WIDE_BARS
 
 DATE_FORMAT = "yyyy-MM-dd"
 TIMESTAMP_FORMAT = "yyyy/MM/dd HH:mm:ss.SSS"
@@ -32,13 +32,27 @@ CLEAN_SPEC = {
 }
 
 
+# Raw stage: the date stays text as extracted; prices are decimals with a decimal point.
+RAW_SPEC = {
+    "stock_id": ("long", None), "symbol": ("string", None), "price_date": ("string", None),
+    "open_price": ("decimal(15,4)", "."), "high_price": ("decimal(15,4)", "."), "low_price": ("decimal(15,4)", "."),
+    "close_price": ("decimal(15,4)", "."), "volume": ("long", None), "extraction_timestamp": ("timestamp", None),
+}
+
+# Wide stage: the clean columns, then every indicator with a decimal comma and the signals as text.
+WIDE_SPEC = {**CLEAN_SPEC, **{c: (("string", None) if c in SIGNAL_COLUMNS else ("double", ","))
+                              for c in INDICATOR_COLUMNS}}
+
+STAGES = {"raw": (RAW_SPEC, RAW_BARS), "clean": (CLEAN_SPEC, CLEAN_BARS), "wide": (WIDE_SPEC, WIDE_BARS)}
+
+
 def _to_text(c: str, kind: str, mark: str | None) -> Column:
     col = F.col(c)
     if kind == "date":
         return F.date_format(col, DATE_FORMAT)
     if kind == "timestamp":
         return F.date_format(col, TIMESTAMP_FORMAT)
-    if kind == "double":
+    if kind == "double" or kind.startswith("decimal"):
         text = col.cast("string")
         return F.translate(text, ".", ",") if mark == "," else text
     return col.cast("string")
@@ -50,24 +64,41 @@ def _from_text(c: str, kind: str, mark: str | None) -> Column:
         return F.try_to_timestamp(col, F.lit(DATE_FORMAT)).cast("date")
     if kind == "timestamp":
         return F.try_to_timestamp(col, F.lit(TIMESTAMP_FORMAT)).cast("timestamp_ntz")
-    if kind == "double":
-        return (F.translate(col, ",", ".") if mark == "," else col).try_cast("double")
+    if kind == "double" or kind.startswith("decimal"):
+        return (F.translate(col, ",", ".") if mark == "," else col).try_cast(kind)
     if kind == "long":
         return col.try_cast("long")
     return col
 
 
-def write_stage_csv(df: DataFrame, path: str, spec: dict = CLEAN_SPEC) -> None:
-    """Overwrite the stage file(s) at ``path`` in the interchange dialect."""
+def write_stage_csv(df: DataFrame, path: str, spec: dict = CLEAN_SPEC, encoding: str = "UTF-8") -> None:
+    """Overwrite the stage file(s) at ``path`` in the interchange dialect.
+
+    ``encoding`` names the charset; a legacy single-byte charset such as
+    windows-1252 needs ``spark.sql.legacy.javaCharsets`` set on the session.
+    """
     text = df.select(*[_to_text(c, *spec[c]).alias(c) for c in spec])
-    text.write.mode("overwrite").options(**CSV_OPTIONS).option("lineSep", "\r\n").csv(path)
+    (text.write.mode("overwrite").options(**CSV_OPTIONS).option("encoding", encoding).option("lineSep", "\r\n")
+     .csv(path))
+
+
+def write_stage(df: DataFrame, path: str, stage: str, encoding: str = "UTF-8") -> None:
+    """Write the named stage ("raw", "clean" or "wide") with its column specification."""
+    write_stage_csv(df, path, STAGES[stage][0], encoding)
+
+
+def read_stage(spark: SparkSession, path: str, stage: str, encoding: str = "UTF-8") -> DataFrame:
+    """Read the named stage back with its column specification and schema."""
+    spec, schema = STAGES[stage]
+    return read_stage_csv(spark, path, spec, schema, encoding)
 
 
 def read_stage_csv(spark: SparkSession, path: str, spec: dict = CLEAN_SPEC,
-                   schema: StructType = CLEAN_BARS) -> DataFrame:
+                   schema: StructType = CLEAN_BARS, encoding: str = "UTF-8") -> DataFrame:
     """Read stage file(s) as text with a declared all-string schema, then convert each column."""
     strings = StructType([StructField(c, StringType(), True) for c in spec])
-    raw = spark.read.schema(strings).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    raw = (spark.read.schema(strings).options(**CSV_OPTIONS).option("encoding", encoding)
+           .option("multiLine", "true").csv(path))
     typed = raw.select(*[_from_text(c, *spec[c]).alias(c) for c in spec])
     return typed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 

@@ -20,15 +20,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(base_dir, name))
 
 
-def read_tables(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, base_dir, n) for n in names]
-
-
 def register_views(spark: SparkSession, base_dir: str, names=None) -> None:
     """Register the stored tables as temporary views under their own names."""
     for name in names or TABLES:
         read_table(spark, base_dir, name).createOrReplaceTempView(name)
-
-
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    df.write.mode(mode).parquet(path)
