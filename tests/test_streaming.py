@@ -85,6 +85,6 @@ def test_snapshots_refresh_to_the_batch_tables(spark, sf01, raw):
     want_rsi = dashboard.latest_rsi(listings, ind_rows)
     assert not diff(store.read_current(spark, f"{snaps}/stock_comparison").collect(), want_cmp.collect())
     assert not diff(store.read_current(spark, f"{snaps}/latest_rsi").collect(), want_rsi.collect())
-    before = sorted(store.read_current(spark, f"{snaps}/stock_comparison").collect())
+    before = store.read_current(spark, f"{snaps}/stock_comparison").collect()
     refresh_snapshots(spark, out, listings, snaps, run_ts)
-    assert sorted(store.read_current(spark, f"{snaps}/stock_comparison").collect()) == before
+    assert not diff(store.read_current(spark, f"{snaps}/stock_comparison").collect(), before)
