@@ -88,3 +88,31 @@ def test_snapshots_refresh_to_the_batch_tables(spark, sf01, raw):
     before = store.read_current(spark, f"{snaps}/stock_comparison").collect()
     refresh_snapshots(spark, out, listings, snaps, run_ts)
     assert not diff(store.read_current(spark, f"{snaps}/stock_comparison").collect(), before)
+
+
+def test_late_earlier_extraction_repairs_the_stock(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from tickwise.schemas import RAW_BARS
+
+    def bar(day, close, extracted):
+        c = Decimal(str(close))
+        return (5, "LATE", (dt.date(2024, 1, 1) + dt.timedelta(days=day)).isoformat(), c, c + 1, c - 1, c, 100,
+                dt.datetime(2024, 6, 1) + dt.timedelta(days=extracted))
+
+    # made-up bars: 40 days extracted on day 10, then a re-extraction (no change) and an earlier revised bar
+    first = [bar(d, 100 + (d * 7) % 11, 10) for d in range(40)]
+    again = [bar(d, 100 + (d * 7) % 11, 20) for d in range(5, 15)]
+    revised = [bar(12, 150, 5)]
+    base = new_run_dir(spark, "late-test")
+    for i, rows in enumerate([first, again, revised]):
+        spark.createDataFrame(rows, RAW_BARS).coalesce(1).write.parquet(f"{base}/land/part{i}")
+    out = f"{base}/out"
+    for upto in ("0", "01", "012"):
+        indicator_stream.indicator_stream(spark, f"{base}/land/part[{upto}]", out)
+    all_rows = spark.createDataFrame(first + again + revised, RAW_BARS)
+    want = indicators.with_indicators(clean.clean_bars(all_rows)).select(*indicator_stream.OUTPUT_COLUMNS)
+    got = indicator_stream.current_indicators(spark, out).select(*indicator_stream.OUTPUT_COLUMNS)
+    assert not diff(got.collect(), want.collect())
+    assert indicator_stream.late_bars(spark, out).count() == len(again) + len(revised)

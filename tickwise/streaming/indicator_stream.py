@@ -6,8 +6,8 @@ Per micro-batch:
    (as in the clean stream), written to the batch's own folder.
 2. Join the batch's bars with each stock's last applied date from the
    previous state snapshot. Bars after it are applied in order; a bar at or
-   before it cannot be, so it goes to the late output and its stock is
-   repaired.
+   before it cannot be, so it goes to the late output, and its stock is
+   repaired when the bar changes a kept row (see ``_stocks_to_repair``).
 3. In-order stocks: a grouped Arrow ``cogroup`` of their new bars with their
    state row advances the state bar by bar. Repaired stocks: their whole
    clean series is rebuilt from the merged keys and replayed from empty
@@ -81,6 +81,24 @@ def _previous_state(spark: SparkSession, state_dir: str, batch_id: int) -> DataF
     return spark.read.schema(STATE_SCHEMA).parquet(store.batch_path(state_dir, earlier[-1]))
 
 
+def _stocks_to_repair(spark: SparkSession, kept_dir: str, late_keys: DataFrame, batch_id: int) -> DataFrame:
+    """Stocks whose late bars change what was applied.
+
+    A late bar changes a stock's series only when it beats the row kept so
+    far for its day (an earlier extraction, or the same extraction with a
+    smaller tie-break) or fills a day that was never applied. A later
+    re-extraction of an applied bar loses to the kept row, so it changes
+    nothing and needs no rebuild; it still goes to the late output.
+    """
+    earlier = [i for i in store.batch_ids(spark, kept_dir) if i < batch_id]
+    if not earlier:
+        return late_keys.select("stock_id").distinct()
+    before = kept_keys(spark, kept_dir, earlier[-1], stocks=late_keys).withColumnRenamed("k", "kept")
+    changing = late_keys.join(before, ["stock_id", "price_date"], "left").filter(
+        F.col("kept").isNull() | (F.col("k") < F.col("kept")))
+    return changing.select("stock_id").distinct()
+
+
 def indicator_batch_handler(out_dir: str, on_batch=None):
     kept_dir, state_dir = f"{out_dir}/kept", f"{out_dir}/state"
     rows_dir, late_dir = f"{out_dir}/rows", f"{out_dir}/late_bars"
@@ -99,7 +117,7 @@ def indicator_batch_handler(out_dir: str, on_batch=None):
             "late", F.coalesce(F.col("price_date") <= F.col("last_date"), F.lit(False)))
         late = marked.filter("late")
         store.write_batch(clean.expand_keys(late.select("stock_id", "price_date", "k")), late_dir, batch_id)
-        repaired = spark.read.parquet(store.batch_path(late_dir, batch_id)).select("stock_id").distinct()
+        repaired = _stocks_to_repair(spark, kept_dir, late.select("stock_id", "price_date", "k"), batch_id)
 
         in_order = marked.filter(~F.col("late")).join(repaired, "stock_id", "left_anti").select(
             "stock_id", "price_date", "close_price")
