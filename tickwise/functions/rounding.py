@@ -1,7 +1,7 @@
 """Rounding rules.
 
-The indicator stage rounds doubles the way the original scripts did: scale,
-add one half, take the floor, and scale back. Ties therefore go towards
+The pipeline rounds doubles by scaling, adding one half, taking the floor
+and scaling back, so that stored values agree with earlier loads. Ties therefore go towards
 positive infinity, which differs from Spark's ``round`` (half away from zero)
 on negative ties, so ``r4`` and ``r2`` are used throughout the pipeline.
 Reports round exact decimal means half away from zero instead.

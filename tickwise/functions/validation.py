@@ -1,8 +1,7 @@
 """Row validation rules for raw bars.
 
 Each rule is a non-NULL boolean column. A NULL price or volume compares as 0,
-so a NULL volume passes and a NULL price fails, as the extract's row checks
-always behaved.
+so a NULL volume passes and a NULL price fails.
 """
 
 from __future__ import annotations
