@@ -157,6 +157,13 @@ def bar_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
     return wide_stage(spark, base_dir)[0]
 
 
+def intraday_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each clean bar's key and close with its high-low range and that range as a percent of the open."""
+    bars = clean_stage(spark, base_dir)[0]
+    return clean.intraday_range(bars).select("stock_id", "price_date", "close_price", "intraday_range",
+                                             "intraday_range_pct")
+
+
 def stage_csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """The clean stage written in the interchange CSV dialect and read back."""
     bars, _, out = clean_stage(spark, base_dir)

@@ -285,6 +285,11 @@ SELECT stock_id, symbol, price_date, open_price, high_price, low_price, close_pr
        price_change_pct, daily_return, date_trunc('millisecond', extraction_timestamp) AS extraction_timestamp
 FROM ({CLEAN_BARS})""",
 
+    "intraday_range": f"""
+SELECT stock_id, price_date, close_price, {_r4('high_price - low_price')} AS intraday_range,
+       {_r4('(high_price - low_price) / open_price * 100')} AS intraday_range_pct
+FROM ({CLEAN_BARS})""",
+
     "sma_columns": f"""{SERIES}
 SELECT stock_id, price_date, close_price, {_sma(10)} AS sma_10, {_sma(20)} AS sma_20, {_sma(50)} AS sma_50,
        {_sma(200)} AS sma_200
