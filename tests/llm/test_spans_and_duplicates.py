@@ -122,6 +122,9 @@ def test_mixing(documents):
     for r in plan:
         assert r.target == pytest.approx(min(2 * size[r.source], low * weight[r.source])) and r.source_size == size[r.source]
         assert 0 <= r.copies <= 2
+    mixed = mixing.mix(documents, (3, 1, 2))
+    assert mixed.columns == documents.columns
+    same([(r.doc_id,) for r in mixed.collect()], [(r.id,) for r in plan for _ in range(r.copies)])
     again = mixing.mixing_plan(sizes, mixing.cycle_weights(sizes, (3, 1, 2))).collect()
     assert sorted(map(str, plan)) == sorted(map(str, again))
 

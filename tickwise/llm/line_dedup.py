@@ -87,3 +87,13 @@ def drop_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_co
             .select("row", "n_lines",
                     F.coalesce(F.col("n_lines") - F.size("lines"), F.lit(0)).cast("long").alias("n_dropped"),
                     F.coalesce(F.array_join("lines", "\n"), F.col("t")).alias("kept_text")))
+
+
+def without_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                           length_column: str | None = None, **options) -> DataFrame:
+    """The documents with all their columns, where those that lose lines have a new text, and its length if asked for."""
+    new = {text_column: F.col("kept_text")} | ({length_column: F.char_length("kept_text")} if length_column else {})
+    changed = drop_repeated_lines(documents, id_column, text_column, **options)
+    return changed.select(*[
+        F.when(F.col("n_dropped") > 0, new[f.name].cast(f.dataType)).otherwise(F.col("row")[f.name]).alias(f.name)
+        if f.name in new else F.col("row")[f.name].alias(f.name) for f in documents.schema])

@@ -41,32 +41,51 @@ def copies(rate: Column, ids: Column, seed: Column) -> Column:
     return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).cast("long")
 
 
-def mixing_plan(sizes: DataFrame, weights: DataFrame, share: float = 1.5, max_repeat: float = 2.0,
-                seeds: int = 32) -> DataFrame:
-    """How often each document enters the mix.
+def source_rates(sizes: DataFrame, weights: DataFrame, share: float = 1.5, max_repeat: float = 2.0,
+                 seeds: int = 32) -> DataFrame:
+    """Per source its words (``source_size``), ``target``, repetition ``rate`` and the ``seed`` of its draws.
 
-    ``sizes`` has ``id``, ``source`` and ``size`` (words); ``weights`` has ``source`` and ``weight``. Returns ``sizes``
-    with ``source_size``, ``target`` and ``copies``. A source's rate is its target over its words. Each document gets
-    the whole part of the rate in copies, and one more where its hashed draw falls below the fraction. Of ``seeds``
-    draws, each source uses the one whose words come nearest to its target, which matters for sources with few or very
-    uneven documents; reruns choose alike. NULL is a source of its own. Rows that repeat an id draw alike. Documents
-    without words count nothing; a source without any gets rate 0.
+    A source's rate is its target over its words. Of ``seeds`` draws, each source uses the one whose words come nearest
+    to its target, which matters for sources with few or very uneven documents; reruns choose alike.
     """
     per_source = (sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
                   .join(weights, F.col("source").eqNullSafe(F.col("weight_source"))).drop("weight_source"))
     targets = source_targets(materialize(per_source, "source-sizes"), share, max_repeat).withColumn(
         "rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
-    rated = _with_source(sizes, targets)
-    sums = rated.groupBy("source", "target").agg(*[
+    sums = _with_source(sizes, targets).groupBy("source", "target").agg(*[
         F.sum(F.col("size") * copies(F.col("rate"), F.col("id"), F.lit(s))).alias(f"taken_{s}") for s in range(seeds)])
     best = F.array_min(F.array(*[F.struct(F.abs(F.col(f"taken_{s}") - F.col("target")), F.lit(s).alias("seed"))
                                  for s in range(seeds)]))
     seeded = targets.join(sums.select(F.col("source").alias("s"), best["seed"].alias("seed")),
-                          F.col("source").eqNullSafe(F.col("s"))).drop("s")
-    return _with_source(sizes, materialize(seeded, "source-rates")).select(
+                          F.col("source").eqNullSafe(F.col("s"))).drop("s", "weight")
+    return materialize(seeded, "source-rates")
+
+
+def mixing_plan(sizes: DataFrame, weights: DataFrame, share: float = 1.5, max_repeat: float = 2.0) -> DataFrame:
+    """How often each document enters the mix.
+
+    ``sizes`` has ``id``, ``source`` and ``size`` (words); ``weights`` has ``weight_source`` and ``weight``. Returns ``sizes``
+    with ``source_size``, ``target`` and ``copies``. Each document gets the whole part of its source's rate in copies, and
+    one more where its hashed draw falls below the fraction. NULL is a source of its own. Rows that repeat an id draw
+    alike. Documents without words count nothing; a source without any gets rate 0.
+    """
+    return _with_source(sizes, source_rates(sizes, weights, share, max_repeat)).select(
         *sizes.columns, "source_size", "target", copies(F.col("rate"), F.col("id"), F.col("seed")).alias("copies"))
 
 
+def mix(documents: DataFrame, cycle: tuple[float, ...], share: float = 1.5, max_repeat: float = 2.0,
+        id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> DataFrame:
+    """The mixed documents themselves, each as often as the plan says, with all their columns.
+
+    Sources take the weights of ``cycle`` in turn. Texts are not shuffled unless there are very many sources.
+    """
+    sizes = document_sizes(documents, id_column, text_column, source_column)
+    rates = source_rates(sizes, cycle_weights(sizes, cycle), share, max_repeat)
+    rows = documents.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), F.col(source_column).alias("source"))
+    times = copies(F.col("rate"), F.col("id"), F.col("seed")).cast("int")
+    return _with_source(rows, rates).select("row", F.explode(F.array_repeat(F.lit(1), times))).select("row.*")
+
+
 def _with_source(sizes: DataFrame, per_source: DataFrame) -> DataFrame:
     small = per_source.count() <= BROADCAST_SOURCES
     side = per_source.withColumnRenamed("source", "rated_source")

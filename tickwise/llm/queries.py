@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import exact_dedup, line_dedup, mixing, personal_data, quality_rules, secrets, spans
+from tickwise.llm import (exact_dedup, language_model, line_dedup, mixing, packing, personal_data, quality_rules, secrets,
+                          simhash, spans, warc)
 from tickwise.session import new_run_dir
 
 
@@ -59,3 +60,30 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics and verdict of each document, by rules learned from the labels."""
     return quality_rules.judge_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels")
                                          ).withColumnRenamed("id", "doc_id")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose fingerprints over three-word shingles differ in three bits or fewer."""
+    found = simhash.near_duplicates(_table(spark, folder, "documents"), shingle_words=3, max_bits=3)
+    return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+                        "component_id")
+
+
+def pages_through_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of all pages, written to WARC archives in the shared folder and read back."""
+    archives = warc.write_archives(_table(spark, folder, "pages"), new_run_dir(spark, "archives"))
+    records = warc.read_archives(archives, with_payload=False).filter("problem is null")
+    return records.select(F.col("page_id").cast("long"), "payload_bytes", "payload_digest", "record_type",
+                          F.col("refers_to").cast("long"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of each piece of each document in sequences of at most 1024 tokens."""
+    packed = packing.pack_documents(_table(spark, folder, "documents"), size=1024, end_id=2)
+    return packed.select(F.col("id").alias("doc_id"), "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each document by a model trained on about six sevenths of them, drawn by a checksum of the id."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return language_model.score_documents(_table(spark, folder, "documents"), held_out).withColumnRenamed("id", "doc_id")
