@@ -7,6 +7,7 @@ Words too rare for the vocabulary form one class; their share in it comes from t
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
@@ -16,18 +17,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.common import lower_ascii, materialize, text_of, words
+from tickwise.llm.common import materialize, text_of
 
 #: Bounds of what the driver and each task hold of the model: words of at most so many bytes, classes, feature buckets.
-MAX_VOCABULARY, MAX_WORD_BYTES, CLASSES, BUCKETS = 200_000, 64, 64, 1 << 14
+MAX_VOCABULARY, MAX_WORD_BYTES, CLASSES, BUCKETS = 200_000, 64, 32, 1 << 14
 #: A word enters the vocabulary from this count on, so that rarer ones teach the model how likely new words are.
 MIN_COUNT = 3
 #: The most frequent words each have a class; the others share classes by the frequent word that marks their texts.
 HEADS = (CLASSES - 2) // 2
 RARE_CLASS, END_CLASS = CLASSES - 2, CLASSES - 1
 FEATURES = 4
-#: Tokens scored at a time.
-CHUNK = 4096
+#: Tokens scored at a time, and tokens and distinct keys that a task holds at a time.
+CHUNK, SLICE, HELD = 1024, 1 << 18, 1 << 20
 
 
 @dataclass
@@ -43,8 +44,21 @@ class Vocabulary:
 
 
 def word_counts(documents: DataFrame) -> DataFrame:
-    """``word`` and ``count`` over all rows of ``text``."""
-    return documents.select(F.explode(words(lower_ascii(F.col("text")))).alias("word")).groupBy("word").count()
+    """``word`` and ``count`` over all rows of ``text``, counted within each task before the exchange."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter[bytes] = Counter()
+        out = lambda: pa.RecordBatch.from_arrays(
+            [pa.array(seen.keys(), pa.binary()).cast(pa.string()), pa.array(seen.values(), pa.int64())], ["word", "count"])
+        for batch in batches:
+            for text in batch["text"]:
+                seen.update(text.as_py().lower().split())
+                if len(seen) > HELD:
+                    yield out()
+                    seen.clear()
+        yield out()
+
+    return documents.select(F.col("text").cast("binary").alias("text")).mapInArrow(
+        run, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def vocabulary(counts: DataFrame, size: int) -> Vocabulary:
@@ -63,28 +77,37 @@ def encoded(documents: DataFrame, known: Vocabulary) -> DataFrame:
         if not numbers:
             numbers.update(zip(sent.value, range(rare)))
         for batch in batches:
-            found, unknown = [], []
-            for text in batch["text"]:
+            found, unknown, first, held = [], [], 0, 0
+            for row, text in enumerate(batch["text"], 1):
                 tokens = text.as_py().lower().split()
                 ids = np.fromiter(map(numbers.get, tokens, repeat(rare)), np.int32, len(tokens))
                 found.append(np.r_[ids, np.int32(rare + 1)])
                 unknown.append([tokens[i] for i in np.flatnonzero(ids == rare)])
-            offsets = np.r_[0, np.cumsum([len(x) for x in found])].astype(np.int32)
-            if found:
-                yield pa.RecordBatch.from_arrays(
-                    [batch["id"], batch["held_out"], pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found))),
-                     pa.array(unknown, pa.list_(pa.binary())).cast(pa.list_(pa.string()))], ["id", "held_out", "ids", "rare"])
+                held += len(tokens)
+                if row == len(batch) or held > SLICE:
+                    offsets = np.r_[0, np.cumsum([len(x) for x in found])].astype(np.int32)
+                    own = batch.slice(first, row - first)
+                    yield pa.RecordBatch.from_arrays(
+                        [own["id"], own["held_out"], pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found))),
+                         pa.array(unknown, pa.list_(pa.binary())).cast(pa.list_(pa.string()))], ["id", "held_out", "ids", "rare"])
+                    found, unknown, first, held = [], [], row, 0
 
     kind = documents.schema["id"].dataType.simpleString()
     return documents.withColumn("text", F.col("text").cast("binary")).mapInArrow(
         run, f"id {kind}, held_out boolean, ids array<int>, rare array<string>")
 
 
-def _texts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of a batch and, for each, the number of its row."""
-    lists = batch["ids"]
-    lengths = np.diff(lists.offsets.to_numpy())
-    return lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), lengths)
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Rows with about ``SLICE`` tokens at a time (or one longer text), all their ids and the row number of each."""
+    for batch in batches:
+        stops, first = np.cumsum(np.diff(batch["ids"].offsets.to_numpy())), 0
+        while first < len(batch):
+            before = stops[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(stops, before + SLICE, "right")))
+            own = batch.slice(first, last - first)
+            lengths = np.diff(np.r_[before, stops[first:last]])
+            yield own, own["ids"].flatten().to_numpy(), np.repeat(np.arange(len(own)), lengths)
+            first = last
 
 
 def word_classes(texts: DataFrame, known: Vocabulary) -> np.ndarray:
@@ -96,16 +119,23 @@ def word_classes(texts: DataFrame, known: Vocabulary) -> np.ndarray:
     heads = min(HEADS, known.rare)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, int] = {}
-        for batch in batches:
-            ids, row = _texts(batch)
-            marks = np.zeros((len(batch), HEADS), np.int64)
+        keys, n, held = [], [], 0
+
+        def merged() -> tuple[np.ndarray, np.ndarray]:
+            distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+            return distinct, np.bincount(at, weights=np.concatenate(n)).astype(np.int64)
+
+        for _, ids, row in _texts(batches):
+            marks = np.zeros((row[-1] + 1, HEADS), np.int64)
             head = ids < heads
             np.add.at(marks, (row[head], ids[head]), 1)
-            keys, n = np.unique(ids.astype(np.int64) * HEADS + marks.argmax(axis=1)[row], return_counts=True)
-            for k, c in zip(keys.tolist(), n.tolist()):
-                total[k] = total.get(k, 0) + c
-        yield pa.RecordBatch.from_arrays([pa.array(total.keys(), pa.int64()), pa.array(total.values(), pa.int64())], ["key", "n"])
+            found, times = np.unique(ids.astype(np.int64) * HEADS + marks.argmax(axis=1)[row], return_counts=True)
+            keys, n, held = [*keys, found], [*n, times], held + len(found)
+            if held > 4 * HELD:
+                found, times = merged()
+                keys, n, held = [found], [times], len(found)
+        if keys:
+            yield pa.RecordBatch.from_arrays([*map(pa.array, merged())], ["key", "n"])
 
     pairs = texts.select("ids").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     pairs = materialize(pairs.select(F.floor(F.col("key") / HEADS).alias("word"), (F.col("key") % HEADS).alias("mark"), "n"),
@@ -133,20 +163,22 @@ def _contexts(ids: np.ndarray, row: np.ndarray, start: int) -> np.ndarray:
 def _summed(parts: DataFrame) -> np.ndarray:
     """Sums of rows of ``CLASSES`` numbers by ``key``, added up by Spark tasks; the driver gets one row per feature bucket."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
+        sums = np.zeros((FEATURES * BUCKETS, CLASSES), np.int64)
         for batch in batches:
-            for key, row in zip(batch["key"].to_pylist(), batch["n"]):
-                n = np.frombuffer(row.as_py(), np.int32)
-                sums[key] = sums[key] + n if key in sums else n.astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(sums.keys(), pa.int64()), pa.array([x.tobytes() for x in sums.values()], pa.binary())],
-                                         ["key", "n"])
+            np.add.at(sums, batch["key"].to_numpy(), np.frombuffer(b"".join(batch["n"].to_pylist()), np.int32).reshape(-1, CLASSES))
+        seen = np.flatnonzero(sums.any(axis=1))
+        yield _rows(seen, sums[seen].astype(np.float32))
 
     total = np.zeros((FEATURES * BUCKETS, CLASSES), np.float64)
-    for r in parts.repartition("key").mapInArrow(run, "key long, n binary").toLocalIterator():
-        total[r.key] = np.frombuffer(r.n, np.int64)
+    for r in parts.repartition("key").mapInArrow(run, "key long, n binary").collect():
+        total[r.key] = np.frombuffer(r.n, np.float32)
     return total
 
 
+def _rows(keys: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(keys), pa.array([x.tobytes() for x in numbers], pa.binary())], ["key", "n"])
+
+
 def first_step(texts: DataFrame, classes: np.ndarray, prior: np.ndarray, start: int, damping: float = 4.0) -> np.ndarray:
     """The weights after one gradient step from the model that ignores the context.
 
@@ -157,8 +189,7 @@ def first_step(texts: DataFrame, classes: np.ndarray, prior: np.ndarray, start:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(FEATURES * BUCKETS * CLASSES, np.int32)
-        for batch in batches:
-            ids, row = _texts(batch)
+        for _, ids, row in _texts(batches):
             for k, bucket in enumerate(_contexts(ids, row, start)):
                 at = k * BUCKETS * CLASSES
                 total[at:at + BUCKETS * CLASSES] += np.bincount(
@@ -166,21 +197,13 @@ def first_step(texts: DataFrame, classes: np.ndarray, prior: np.ndarray, start:
         total = total.reshape(-1, CLASSES)
         seen = np.flatnonzero(total.any(axis=1))
         for part in np.array_split(seen, len(seen) // 8192 + 1):
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array([x.tobytes() for x in total[part]], pa.binary())], ["key", "n"])
+            yield _rows(part, total[part])
 
     together = _summed(texts.select("ids").mapInArrow(run, "key long, n binary"))
     expected = together.sum(axis=1, keepdims=True) * prior
     return np.log((together + damping) / (expected + damping)).astype(np.float32)
 
 
-def _softmax(weights: list[np.ndarray], log_prior: np.ndarray) -> np.ndarray:
-    logits = log_prior + sum(weights)
-    logits -= logits.max(axis=1, keepdims=True)
-    np.exp(logits, out=logits)
-    logits /= logits.sum(axis=1, keepdims=True)
-    return logits
-
-
 def trained_scales(texts: DataFrame, table: np.ndarray, classes: np.ndarray, prior: np.ndarray, start: int, rounds: int = 4) -> np.ndarray:
     """How far to trust each kind of feature when they act together, by ``rounds`` distributed gradient updates.
 
@@ -194,18 +217,19 @@ def trained_scales(texts: DataFrame, table: np.ndarray, classes: np.ndarray, pri
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             weights, own, log_prior = sent.value
             gradient, curvature = np.zeros(FEATURES), np.zeros((FEATURES, FEATURES))
-            for batch in batches:
-                ids, row = _texts(batch)
+            for _, ids, row in _texts(batches):
                 buckets, target = _contexts(ids, row, start), own[ids]
                 for at in range(0, len(ids), CHUNK):
-                    active = [weights[b + k * BUCKETS] for k, b in enumerate(buckets[:, at:at + CHUNK])]
+                    active = np.stack([weights[b + k * BUCKETS] for k, b in enumerate(buckets[:, at:at + CHUNK])])
                     y = target[at:at + CHUNK]
-                    p = _softmax([np.float32(s) * a for s, a in zip(now, active)], log_prior)
-                    means = [np.einsum("ij,ij->i", p, a) for a in active]
-                    gradient += [float((a[np.arange(len(y)), y] - m).sum()) for a, m in zip(active, means)]
-                    np.sqrt(p, out=p)
-                    centred = np.stack([((a - m[:, None]) * p).ravel() for a, m in zip(active, means)])
-                    curvature += centred @ centred.T
+                    p = np.tensordot(now.astype(np.float32), active, 1) + log_prior
+                    np.exp(p, out=p)
+                    p /= p.sum(axis=1, keepdims=True)
+                    means = np.einsum("kij,ij->ki", active, p)
+                    gradient += (active[:, np.arange(len(y)), y] - means).sum(axis=1, dtype=np.float64)
+                    active *= np.sqrt(p, out=p)
+                    active = active.reshape(FEATURES, -1)
+                    curvature += active @ active.T - means @ means.T
             yield pa.RecordBatch.from_arrays([pa.array([[*gradient, *curvature.ravel()]], pa.list_(pa.float64()))], ["sums"])
         return run
 
@@ -231,12 +255,14 @@ def text_scores(texts: DataFrame, table: np.ndarray, classes: np.ndarray, prior:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, own, log_prior, inside, base, seen = sent.value
-        for batch in batches:
-            ids, row = _texts(batch)
+        for batch, ids, row in _texts(batches):
             buckets, target, told = _contexts(ids, row, start), own[ids], np.empty(len(ids))
             for at in range(0, len(ids), CHUNK):
-                p = _softmax([weights[b + k * BUCKETS] for k, b in enumerate(buckets[:, at:at + CHUNK])], log_prior)
-                told[at:at + CHUNK] = np.log10(p[np.arange(len(p)), target[at:at + CHUNK]] + 1e-30)
+                logits = log_prior + weights[buckets[0, at:at + CHUNK]]
+                for k in range(1, FEATURES):
+                    logits += weights[buckets[k, at:at + CHUNK] + k * BUCKETS]
+                chosen = logits[np.arange(len(logits)), target[at:at + CHUNK]]
+                told[at:at + CHUNK] = (chosen - np.log(np.exp(logits, out=logits).sum(axis=1))) / np.log(10)
             total = lambda x: np.bincount(row, weights=x, minlength=len(batch))
             yield pa.RecordBatch.from_arrays(
                 [batch["uid"], pa.array(total(None).astype(np.int64)), pa.array(total(seen[ids]).astype(np.int64)),
