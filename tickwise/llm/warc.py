@@ -19,6 +19,8 @@ from tickwise.llm.common import materialize
 #: An archive is closed once it has this many compressed bytes.
 ARCHIVE_BYTES = 64 << 20
 CHUNK = 1 << 20
+#: Archives are read by as many tasks as there are archives, up to this number.
+MAX_READERS = 10_000
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 #: Where a record can begin: a gzip member or, in a plain archive, a version line.
 BEGINS = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
@@ -213,4 +215,5 @@ def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
                             rows, held = [], 0
                 yield pa.RecordBatch.from_pylist(rows, fields)
 
-    return archives.select("archive").repartition("archive").mapInArrow(run, RECORD)
+    tasks = min(max(archives.count(), 1), MAX_READERS)  # a given number, else Spark takes the few small rows for little work
+    return archives.select("archive").repartition(tasks, "archive").mapInArrow(run, RECORD)
