@@ -81,8 +81,7 @@ def disclosing_terms(entities: DataFrame, documents: DataFrame, text_column: str
     n_entity = near.groupBy("entity").agg(F.count_distinct(F.struct(*DOC)).alias("n_entity"))
     terms = documents.select(F.explode(F.array_distinct(F.regexp_extract_all(
         lower_ascii(text_of(text_column)), F.lit(TERM), F.lit(0)))).alias("term"))
-    n_term = terms.groupBy("term").agg(F.count("*").alias("n_term")).join(
-        pairs.select("term").distinct(), "term", "left_semi")
+    n_term = terms.groupBy("term").agg(F.count("*").alias("n_term"))
     n = F.lit(float(n_documents))
     told = F.try_divide(F.log2(F.col("together") * n / (F.col("n_entity") * F.col("n_term"))), F.log2(n / F.col("n_entity")))
     found = (pairs.join(n_entity, "entity").join(n_term, "term").withColumn("disclosure", told)

@@ -15,8 +15,8 @@ ASSIGN = (r"""(?i:(?:password|passwd|secret|token|api_?key))["']?\x20*+[:=]\x20*
 #: ``hex`` are formats with an unmistakable prefix. Raise a version when its pattern changes.
 RULES = {
     "assign": (1, ASSIGN, 8),
-    "access": (1, r"AKIA[A-Z0-9]++", 16),
-    "hex": (1, r"[0-9a-f]++", 32),
+    "access": (1, r"AKIA[A-Z0-9]{12,}+", 16),
+    "hex": (1, r"[0-9a-f]{32,}+", 32),
     "private_key": (1, r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----", 1),
     "web_token": (1, r"eyJ[A-Za-z0-9_-]{10,}+\.eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+", 1),
 }
