@@ -201,6 +201,7 @@ def upsert_daily_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     bars, _, out = clean_stage(spark, base_dir)
     raw = _t(spark, base_dir, "raw_bars")
     run_ts = newest_extraction(raw)
+    load.check_price_rows(bars)
     new_rows = reshape.price_rows(bars, run_ts)
     merged = dimension.upsert_daily_prices(_t(spark, base_dir, "daily_bars"), new_rows, run_ts)
     folder = store.publish(merged, f"{out}/daily_prices")
@@ -300,7 +301,7 @@ def latest_n_per_stock(spark: SparkSession, base_dir: str) -> DataFrame:
     return prices.latest_n_per_stock(listings, bars, _symbols(listings), n=10)
 
 
-def price_history(spark: SparkSession, base_dir: str, period: str = "1month") -> DataFrame:
+def price_history(spark: SparkSession, base_dir: str, period: str | None = None) -> DataFrame:
     listings, bars = _lb(spark, base_dir)
     return prices.price_history(listings, bars, period, newest_price_day(bars))
 
@@ -372,8 +373,8 @@ def format_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     return dashboard.format_comparison(stock_comparison(spark, base_dir))
 
 
-def search_comparison(spark: SparkSession, base_dir: str, text: str = "a", sort_key: str = "change",
-                      descending: bool = True) -> DataFrame:
+def search_comparison(spark: SparkSession, base_dir: str, text: str = "", sort_key: str = "symbol",
+                      descending: bool = False) -> DataFrame:
     return dashboard.search_comparison(stock_comparison(spark, base_dir), text, sort_key, descending)
 
 

@@ -394,14 +394,14 @@ WHERE recency_rank <= 10""",
     "price_history": f"""
 SELECT l.symbol, b.price_date, b.close_price
 FROM listings l JOIN daily_bars b ON b.stock_id = l.stock_id
-WHERE l.is_active AND b.price_date >= {AS_OF_PRICES} - INTERVAL 30 DAY
+WHERE l.is_active AND b.price_date >= {AS_OF_PRICES} - INTERVAL 14 DAY
 ORDER BY l.symbol, b.price_date""",
 
     "price_series": f"""
 SELECT l.symbol, CAST(epoch_ms(CAST(b.price_date AS TIMESTAMP)) AS BIGINT) AS timestamp_ms,
        CAST(b.close_price AS DOUBLE) AS close
 FROM listings l JOIN daily_bars b ON b.stock_id = l.stock_id
-WHERE l.is_active AND b.price_date >= {AS_OF_PRICES} - INTERVAL 30 DAY""",
+WHERE l.is_active AND b.price_date >= {AS_OF_PRICES} - INTERVAL 14 DAY""",
 
     "top_volume": f"""
 SELECT l.symbol, l.company_name, count(*) AS trading_days, {_round_mean('b.volume', 0, 0)} AS avg_volume,
@@ -517,7 +517,7 @@ FROM listings l JOIN r ON r.stock_id = l.stock_id WHERE l.is_active""",
 
     "format_comparison": FORMATTED,
 
-    "search_comparison": _search("a", "price_change_pct", True),
+    "search_comparison": _search("", "symbol", False),
 
     "export_comparison_csv": f"""
 SELECT symbol, company, price, open, high, low, change, daily_return, rsi, volume, display_date FROM ({FORMATTED})""",

@@ -17,11 +17,10 @@ from tickwise.sources.tables import read_table, register_views
 GET_LATEST_PRICE = """
 CREATE OR REPLACE TEMPORARY FUNCTION get_latest_price(p_symbol STRING)
 RETURNS TABLE (symbol STRING, price_date DATE, close_price DECIMAL(15,4), daily_return DECIMAL(10,6))
-RETURN SELECT l.symbol, b.price_date, b.close_price, b.daily_return
-       FROM listings l JOIN daily_bars b ON b.stock_id = l.stock_id
-       WHERE l.symbol = p_symbol
-       ORDER BY b.price_date DESC, b.price_id DESC
-       LIMIT 1
+RETURN WITH newest AS (
+         SELECT symbol, max(struct(price_date, price_id, close_price, daily_return)) AS bar
+         FROM daily_bars JOIN listings USING (stock_id) WHERE symbol = p_symbol GROUP BY symbol)
+       SELECT symbol, bar.price_date, bar.close_price, bar.daily_return FROM newest
 """
 
 CALCULATE_MOVING_AVERAGE = """

@@ -2,9 +2,9 @@
 
 Overwriting a Parquet folder in place is not atomic: readers can see a half
 written table, and a failed job leaves none. A table here is a folder of
-immutable versions plus a small ``_CURRENT`` pointer. A writer writes a new
-version folder, then replaces the pointer with a rename, which is atomic on
-HDFS and local file systems. All file operations go through Hadoop's
+immutable, numbered versions. A version counts from the moment its job has
+committed and Spark has put its success marker beside the data: one step, before
+which readers see the version before. All file operations go through Hadoop's
 FileSystem API, so the same code runs against any cluster file system.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-POINTER = "_CURRENT"
+COMMITTED = "_SUCCESS"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -31,41 +31,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, hpath, jvm = _fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(path + "." + uuid.uuid4().hex + ".tmp")
-    out = fs.create(tmp, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    fs.rename(tmp, hpath)
-
-
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    fs, hpath, jvm = _fs(spark, path)
+def _versions(spark: SparkSession, table_dir: str) -> list[str]:
+    """Names of the version folders, committed or not, newest first."""
+    fs, hpath, _ = _fs(spark, table_dir)
     if not fs.exists(hpath):
-        return None
-    stream = fs.open(hpath)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    line = reader.readLine()
-    reader.close()
-    return line
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
+    return sorted((n for n in names if n.startswith("v")), reverse=True)
 
 
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
-    """Folder of the table's current version, or None when it has never been published."""
-    name = _read_text(spark, f"{table_dir.rstrip('/')}/{POINTER}")
-    return f"{table_dir.rstrip('/')}/{name}" if name else None
+    """Folder of the newest committed version, or None when the table has never been published."""
+    folders = (f"{table_dir.rstrip('/')}/{name}" for name in _versions(spark, table_dir))
+    return next((f for f in folders if exists(spark, f"{f}/{COMMITTED}")), None)
 
 
 def publish(df: DataFrame, table_dir: str) -> str:
-    """Write ``df`` as a new version of the table and make it current; returns the version folder."""
+    """Write ``df`` as a new version of the table, which becomes current as it commits; returns the version folder."""
     spark = df.sparkSession
-    name = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    newest = next((int(name[1:16]) for name in _versions(spark, table_dir)), 0)
+    name = f"v{max(int(time.time() * 1000), newest + 1):015d}-{uuid.uuid4().hex[:8]}"
     folder = f"{table_dir.rstrip('/')}/{name}"
-    df.write.mode("errorifexists").parquet(folder)
-    _write_text(spark, f"{table_dir.rstrip('/')}/{POINTER}", name)
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").mode("errorifexists").parquet(folder)
     return folder
 
 
