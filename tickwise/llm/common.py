@@ -18,10 +18,11 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the session's shared folder and read it back.
 
     Later steps then start from files that every executor sees: the work before is not repeated, and a lost
-    executor costs only its own tasks.
+    executor costs only its own tasks. These tables are read once or twice, so they are stored small: lists of numbers
+    take a fifth less room with zstd than with the default codec.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
