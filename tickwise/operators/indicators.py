@@ -124,7 +124,9 @@ def with_indicators(series: DataFrame, close: str = "close_price") -> DataFrame:
 
 
 def indicator_subset(series: DataFrame, columns: list[str], close: str = "close_price") -> DataFrame:
-    """Only the requested indicator columns, skipping the Python pass when no recurrence is asked for."""
+    """Only the requested indicator columns, skipping the Python pass or the frame windows when none needs them."""
+    if set(columns) <= set(RECURRENCE_COLUMNS):
+        return with_recurrences(series, close).select("stock_id", "price_date", *columns)
     needs_recurrence = any(c in RECURRENCE_COLUMNS or c in SIGNAL_COLUMNS for c in columns)
     framed = with_frame_indicators(series, close)
     if not needs_recurrence:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.rounding import rounded_ratio_pct
@@ -98,6 +98,27 @@ def date_coverage(listings: DataFrame, daily_bars: DataFrame) -> DataFrame:
             .orderBy("symbol", "stock_id"))
 
 
+def is_trading_day(day: Column) -> Column:
+    """Monday to Friday, except January 1, July 4 and December 25."""
+    return (F.weekday(day) < 5) & ~F.date_format(day, "MM-dd").isin("01-01", "07-04", "12-25")
+
+
+def price_gaps(listings: DataFrame, daily_bars: DataFrame) -> DataFrame:
+    """Runs of trading days without a bar between a stock's first and last one, with their length.
+
+    Each bar is held against the one before it, so work grows with the bars and the days missing, not with a calendar
+    per stock. Bars on other days are ignored; weekends and holidays do not split a run.
+    """
+    days = daily_bars.filter(is_trading_day(F.col("price_date"))).select("stock_id", "price_date").distinct()
+    before = F.lag("price_date").over(Window.partitionBy("stock_id").orderBy("price_date"))
+    between = F.filter(F.sequence(F.date_add("before", 1), F.date_sub("price_date", 1)), is_trading_day)
+    gaps = (days.withColumn("before", before).filter(F.datediff("price_date", "before") > 1)
+            .select("stock_id", between.alias("missing")).filter(F.size("missing") > 0))
+    return (gaps.join(listings.select("stock_id", "symbol"), "stock_id", "left")
+            .select("stock_id", "symbol", F.get("missing", F.lit(0)).alias("gap_start"),
+                    F.element_at("missing", -1).alias("gap_end"), F.size("missing").cast("long").alias("missing_days")))
+
+
 def null_counts(daily_bars: DataFrame) -> DataFrame:
     """NULL count of open, close and volume, one row per column, from one aggregation."""
     cols = ["open_price", "close_price", "volume"]

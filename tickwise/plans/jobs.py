@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwise.operators import clean, dashboard, dimension, indicators, monitoring, prices, quality, reshape
+from tickwise.operators import clean, dashboard, dimension, fundamentals, indicators, monitoring, prices, quality, reshape
 from tickwise.operators.common import active
 from tickwise.plans import load
 from tickwise.plans.pipeline import RunPaths
@@ -171,11 +171,18 @@ def stage_csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     return stage_csv.read_stage_csv(spark, f"{out}/clean_csv")
 
 
+def wide_stage_csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The wide indicator stage written in the interchange CSV dialect and read back."""
+    bars, out = wide_stage(spark, base_dir)
+    stage_csv.write_stage(bars, f"{out}/wide_csv", "wide")
+    return stage_csv.read_stage(spark, f"{out}/wide_csv", "wide")
+
+
 def load_daily_prices(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Replace the stored price table with the wide stage's bars."""
-    wide, out = wide_stage(spark, base_dir)
+    """Replace the stored price table with the clean stage's bars; it stores no indicators, so none are computed."""
+    bars, _, out = clean_stage(spark, base_dir)
     run_ts = newest_extraction(_t(spark, base_dir, "raw_bars"))
-    return load.load_daily_prices(wide, run_ts, f"{out}/daily_prices").table
+    return load.load_daily_prices(bars, run_ts, f"{out}/daily_prices").table
 
 
 def load_indicator_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -480,6 +487,24 @@ def quality_issues(spark: SparkSession, base_dir: str) -> DataFrame:
     return monitoring.quality_issues(_t(spark, base_dir, "quality_checks"))
 
 
+# Gaps and company snapshots ----------------------------------------------------------------------
+
+def price_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of trading days for which a stock has no stored bar."""
+    return quality.price_gaps(_t(spark, base_dir, "listings"), _t(spark, base_dir, "daily_bars"))
+
+
+def fundamentals_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each stock's newest company snapshot, its 52-week range checked against the stored bars."""
+    return fundamentals.latest_with_range_check(_t(spark, base_dir, "listings"), _t(spark, base_dir, "fundamentals"),
+                                                _t(spark, base_dir, "daily_bars"))
+
+
+def fundamentals_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Faults of the stored company snapshots, counted per stock."""
+    return fundamentals.snapshot_faults(_t(spark, base_dir, "fundamentals"))
+
+
 # Streams and the daily pipeline ---------------------------------------------------------------------
 
 def _table_file(base_dir: str, name: str) -> str:

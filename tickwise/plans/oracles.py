@@ -618,4 +618,37 @@ SELECT table_name, check_type, count(*) AS check_count, sum(records_checked) AS
        sum(records_failed) AS total_records_failed, {_round_mean('failure_percentage', 2, 2)} AS avg_failure_pct,
        max(check_timestamp) AS last_check
 FROM quality_checks GROUP BY table_name, check_type ORDER BY total_records_failed DESC""",
+
+    "price_gaps": """
+WITH spans AS (SELECT stock_id, min(price_date) AS first_day, max(price_date) AS last_day FROM daily_bars
+               WHERE isodow(price_date) < 6 AND strftime(price_date, '%m-%d') NOT IN ('01-01', '07-04', '12-25')
+               GROUP BY stock_id),
+calendar AS (SELECT stock_id, CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS day FROM spans),
+numbered AS (SELECT c.stock_id, day, EXISTS (SELECT 1 FROM daily_bars b WHERE b.stock_id = c.stock_id
+                                             AND b.price_date = day) AS stored
+             FROM calendar c WHERE isodow(day) < 6 AND strftime(day, '%m-%d') NOT IN ('01-01', '07-04', '12-25')),
+runs AS (SELECT *, count(*) FILTER (WHERE stored) OVER (PARTITION BY stock_id ORDER BY day) AS run FROM numbered)
+SELECT r.stock_id, l.symbol, min(day) AS gap_start, max(day) AS gap_end, count(*) AS missing_days
+FROM runs r LEFT JOIN listings l ON l.stock_id = r.stock_id WHERE NOT stored GROUP BY r.stock_id, l.symbol, run""",
+
+    "fundamentals_latest": """
+WITH newest AS (SELECT * FROM fundamentals QUALIFY row_number() OVER (
+                    PARTITION BY stock_id ORDER BY overview_date DESC, created_at DESC, overview_id DESC) = 1),
+ranged AS (SELECT n.*, (SELECT max(high_price) FROM daily_bars b WHERE b.stock_id = n.stock_id AND high_price > 0
+                        AND price_date BETWEEN n.overview_date - 363 AND n.overview_date) AS bars_high,
+                  (SELECT min(low_price) FROM daily_bars b WHERE b.stock_id = n.stock_id AND low_price > 0
+                   AND price_date BETWEEN n.overview_date - 363 AND n.overview_date) AS bars_low FROM newest n)
+SELECT overview_id, r.stock_id, l.symbol, overview_date, market_cap, pe_ratio, peg_ratio, book_value, dividend_per_share,
+       dividend_yield, eps, revenue_per_share, profit_margin, week_52_high, week_52_low, moving_avg_50, moving_avg_200,
+       shares_outstanding, bars_high, bars_low, week_52_high - bars_high AS high_difference,
+       week_52_low - bars_low AS low_difference,
+       CASE WHEN week_52_high - bars_high IS NOT NULL AND week_52_low - bars_low IS NOT NULL
+            THEN week_52_high = bars_high AND week_52_low = bars_low END AS range_matches
+FROM ranged r LEFT JOIN listings l ON l.stock_id = r.stock_id""",
+
+    "fundamentals_quality": """
+SELECT stock_id, count(*) AS snapshots, count(*) - count(DISTINCT overview_date) AS repeated_snapshots,
+       count(*) FILTER (WHERE pe_ratio < 0) AS negative_pe,
+       count(*) FILTER (WHERE week_52_low > week_52_high) AS inverted_ranges
+FROM fundamentals GROUP BY stock_id""",
 }

@@ -1,4 +1,4 @@
-"""The stage interchange CSV dialect, for the clean stage's files.
+"""The stage interchange CSV dialect, for the files between stages.
 
 Separator ";", quote '"' with doubled inner quotes, a header of the column
 names and CRLF line ends. Dates are yyyy-MM-dd and timestamps
@@ -46,6 +46,14 @@ WIDE_SPEC = {**CLEAN_SPEC, **{c: (("string", None) if c in SIGNAL_COLUMNS else (
 STAGES = {"raw": (RAW_SPEC, RAW_BARS), "clean": (CLEAN_SPEC, CLEAN_BARS), "wide": (WIDE_SPEC, WIDE_BARS)}
 
 
+def _plain_number(c: Column) -> Column:
+    """The shortest text that reads back as the same double, without an exponent."""
+    text = c.cast("string")
+    spelled = F.when(F.abs(c) < 1, c.cast("decimal(38,37)").cast("string")).otherwise(
+        c.cast("decimal(38,18)").cast("string"))
+    return F.when(F.contains(text, F.lit("E")), F.regexp_replace(spelled, r"\.?0+$", "")).otherwise(text)
+
+
 def _to_text(c: str, kind: str, mark: str | None) -> Column:
     col = F.col(c)
     if kind == "date":
@@ -53,7 +61,7 @@ def _to_text(c: str, kind: str, mark: str | None) -> Column:
     if kind == "timestamp":
         return F.date_format(col, TIMESTAMP_FORMAT)
     if kind == "double" or kind.startswith("decimal"):
-        text = col.cast("string")
+        text = _plain_number(col) if kind == "double" else col.cast("string")
         return F.translate(text, ".", ",") if mark == "," else text
     return col.cast("string")
 
@@ -90,15 +98,18 @@ def write_stage(df: DataFrame, path: str, stage: str, encoding: str = "UTF-8") -
 def read_stage(spark: SparkSession, path: str, stage: str, encoding: str = "UTF-8") -> DataFrame:
     """Read the named stage back with its column specification and schema."""
     spec, schema = STAGES[stage]
-    return read_stage_csv(spark, path, spec, schema, encoding)
+    return read_stage_csv(spark, path, spec, schema, encoding, line_breaks=stage == "raw")
 
 
 def read_stage_csv(spark: SparkSession, path: str, spec: dict = CLEAN_SPEC,
-                   schema: StructType = CLEAN_BARS, encoding: str = "UTF-8") -> DataFrame:
-    """Read stage file(s) as text with a declared all-string schema, then convert each column."""
+                   schema: StructType = CLEAN_BARS, encoding: str = "UTF-8", line_breaks: bool = False) -> DataFrame:
+    """Read stage file(s) as text with a declared all-string schema, then convert each column.
+
+    Only raw text can hold ``line_breaks`` in a field; Spark reads such a file in one task and splits all others.
+    """
     strings = StructType([StructField(c, StringType(), True) for c in spec])
     raw = (spark.read.schema(strings).options(**CSV_OPTIONS).option("encoding", encoding)
-           .option("multiLine", "true").csv(path))
+           .option("multiLine", line_breaks).csv(path))
     typed = raw.select(*[_from_text(c, *spec[c]).alias(c) for c in spec])
     return typed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
