@@ -13,13 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.common import materialize
-
 #: How the byte-level vocabulary splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-PIECES = "piece int, start long, length long, ids array<int>, ids_crc32 long"
-#: Tokens that a task passes on at a time, pieces packed at a time, and pieces per task.
-BATCH_TOKENS, BLOCK, PER_TASK = 1 << 20, 8192, 20_000
+PIECES = "piece int, start long, length long, ids_crc32 long, tokens binary"
+#: Tokens that a task passes on at a time, pieces packed at a time, and the most pieces per task until there are so many tasks.
+BATCH_TOKENS, BLOCK, PER_TASK, MAX_TASKS = 1 << 20, 8192, 20_000, 10_000
 
 
 def default_tokenizer() -> str:
@@ -72,12 +70,22 @@ def pieces(documents: DataFrame, id_column: str, text_column: str, tokenizer_pat
 
 
 def _piece_batch(ids: pa.Array, rows: list[int], cut: list[tuple], tokens: list[np.ndarray]) -> pa.RecordBatch:
+    """Pieces with their tokens as bytes: two for each token where all ids are small enough, else four."""
     piece, start, length, crc = (np.array(x, np.int64) for x in zip(*cut))
-    lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(length)].astype(np.int32)),
-                                     pa.array(np.concatenate(tokens).view(np.int32)))
+    data = np.concatenate(tokens)
+    data = data.astype("<u2" if data.max() < 1 << 16 else "<u4")
+    stops = (np.r_[0, np.cumsum(length)] * data.itemsize).astype(np.int32)
+    packed = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(stops), pa.py_buffer(data)])
     return pa.RecordBatch.from_arrays([ids.take(pa.array(rows)), pa.array(piece.astype(np.int32)), pa.array(start),
-                                       pa.array(length), lists, pa.array(crc)],
-                                      ["id", "piece", "start", "length", "ids", "ids_crc32"])
+                                       pa.array(length), pa.array(crc), packed],
+                                      ["id", "piece", "start", "length", "ids_crc32", "tokens"])
+
+
+def _token_lists(tokens: pa.ChunkedArray, lengths: np.ndarray) -> pa.Array:
+    """The bytes of ``_piece_batch`` as lists of ids."""
+    ids = [np.frombuffer(t.as_py(), f"<u{len(t.as_py()) // n}") for t, n in zip(tokens, lengths.tolist())]
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(lengths)].astype(np.int32)),
+                                    pa.array(np.concatenate(ids).astype(np.int32)))
 
 
 def best_fit(lengths: np.ndarray, capacity: np.ndarray, weights: np.ndarray, rule: str = "norm") -> tuple[np.ndarray, np.ndarray]:
@@ -107,11 +115,12 @@ def best_fit(lengths: np.ndarray, capacity: np.ndarray, weights: np.ndarray, rul
     return bins, 1 - room[:n, 0]
 
 
-def placements(short: DataFrame, size: int, max_documents: int, max_attention: int, rule: str) -> DataFrame:
-    """``piece_id``, ``sequence_id`` and ``offset`` of the pieces that are shorter than a sequence.
+def placed(cut: DataFrame, tasks: int, size: int, max_documents: int, max_attention: int, rule: str) -> DataFrame:
+    """The pieces with their ``sequence_id`` and ``offset``; ``tokens``, if there, become ``ids``.
 
-    Pieces are dealt out evenly by a hash of their ids and packed a block at a time. What lies in sequences that a block
-    leaves partly empty goes on to the next block, so that only the last one of a task leaves gaps.
+    Pieces are dealt out evenly by a hash, tokens and all, and packed a block at a time. What lies in sequences that a
+    block leaves partly empty goes on to the next block, so that only the last one of a task leaves gaps. Their order is
+    fixed, so that a task that runs again packs alike.
     """
     capacity, weights = np.array([size, max_documents, max_attention], np.float64), np.array([1.0, 0.1, 0.1])
 
@@ -120,54 +129,54 @@ def placements(short: DataFrame, size: int, max_documents: int, max_attention: i
 
         next_id = TaskContext.get().partitionId() << 33
 
-        def pack(ids, lengths, last):
+        def pack(block: pa.Table, last: bool) -> tuple[pa.Table, pa.Table]:
             nonlocal next_id
+            lengths = block["length"].to_numpy()
             bins, filled = best_fit(lengths, capacity, weights, rule)
             done = (np.ones(len(filled), bool) if last else filled >= min(0.97, np.median(filled)))[bins]
             order = np.flatnonzero(done)[np.argsort(bins[done], kind="stable")]
-            own, sizes = bins[order], lengths[order]
+            own, sizes, ready = bins[order], lengths[order], block.take(pa.array(order))
             before = np.cumsum(sizes) - sizes
-            offset = before - before[np.searchsorted(own, own)]
-            batch = pa.RecordBatch.from_arrays([pa.array(ids[order]), pa.array((own + next_id) * 2), pa.array(offset)],
-                                               ["piece_id", "sequence_id", "offset"])
+            if "tokens" in ready.column_names:
+                ready = ready.drop_columns("tokens").append_column("ids", _token_lists(ready["tokens"], sizes))
+            ready = ready.append_column("sequence_id", pa.array(own + next_id)).append_column(
+                "offset", pa.array(before - before[np.searchsorted(own, own)]))
             next_id += len(filled)
-            return batch, ids[~done], lengths[~done]
+            return ready, block.filter(pa.array(~done))
 
-        ids, lengths = np.empty(0, np.int64), np.empty(0, np.int64)
+        held = None
         for batch in batches:
-            ids, lengths = np.r_[ids, batch["piece_id"].to_numpy()], np.r_[lengths, batch["length"].to_numpy()]
-            while len(ids) >= BLOCK:
-                rest = ids[BLOCK:], lengths[BLOCK:]
-                found, ids, lengths = pack(ids[:BLOCK], lengths[:BLOCK], False)
-                ids, lengths = np.r_[ids, rest[0]], np.r_[lengths, rest[1]]
-                yield found
-        if len(ids):
-            yield pack(ids, lengths, True)[0]
-
-    tasks = min(10_000, short.count() // PER_TASK + 1)
-    dealt = short.select("piece_id", "length").repartition(tasks, "piece_id").sortWithinPartitions(
-        F.xxhash64("piece_id"), "piece_id")
-    return dealt.mapInArrow(run, "piece_id long, sequence_id long, offset long")
+            more = pa.Table.from_batches([batch])
+            held = more if held is None else pa.concat_tables([held, more])
+            while len(held) >= BLOCK:
+                ready, left = pack(held[:BLOCK].combine_chunks(), False)
+                held = pa.concat_tables([left, held[BLOCK:]])
+                yield from ready.to_batches()
+        if held:
+            yield from pack(held.combine_chunks(), True)[0].to_batches()
+
+    key = ["id", "piece", "ids_crc32"]
+    dealt = cut.repartition(tasks, *key).sortWithinPartitions(F.xxhash64(*key), *key, "start", "length")
+    fields = [f"{f.name} {f.dataType.simpleString()}" for f in cut.schema if f.name != "tokens"]
+    lists = ["ids array<int>"] if "tokens" in cut.columns else []
+    return dealt.mapInArrow(run, ", ".join([*fields, *lists, "sequence_id long", "offset long"]))
 
 
 def pack_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                    tokenizer_path: str | None = None, size: int = 1024, end_id: int = 2, max_documents: int | None = None,
-                   max_attention: int | None = None, rule: str = "norm") -> DataFrame:
+                   max_attention: int | None = None, rule: str = "norm", with_ids: bool = True) -> DataFrame:
     """Pack all documents into sequences of at most ``size`` tokens.
 
-    One row per piece: ``id``, ``piece``, ``start`` (the document's tokens before it), ``length``, ``ids``, ``ids_crc32``
-    (of the ids as little-endian 32-bit numbers), ``sequence_id`` and ``offset``. Only documents of more than ``size``
-    tokens are cut. A sequence holds at most ``max_documents`` pieces, and the squares of their lengths sum to at most
-    ``max_attention``; both default to what ``size`` allows anyway. NULL is an empty text: an end token alone. Each
+    One row per piece: ``id``, ``piece``, ``start`` (the document's tokens before it), ``length``, ``ids_crc32`` (of the ids
+    as little-endian 32-bit numbers), ``ids`` (unless ``with_ids=False``), ``sequence_id`` and ``offset``. Only documents of
+    more than ``size`` tokens are cut. A sequence holds at most ``max_documents`` pieces, and the squares of their lengths sum
+    to at most ``max_attention``; both default to what ``size`` allows anyway. NULL is an empty text: an end token alone. Each
     input row is packed by itself, repeated rows and NULL ids included. Other columns are not read.
     """
     max_attention = max_attention or size * size
     if max_attention < size * size:
         raise ValueError("max_attention must allow one full sequence")
-    cut = materialize(pieces(documents, id_column, text_column, tokenizer_path or default_tokenizer(), size, end_id)
-                      .withColumn("piece_id", F.monotonically_increasing_id()), "token-pieces")
-    placed = placements(cut.filter(F.col("length") < size), size, max_documents or size, max_attention, rule)
-    columns = ["id", "piece", "start", "length", "ids", "ids_crc32", "sequence_id", "offset"]
-    full = cut.filter(F.col("length") == size).withColumns(
-        {"sequence_id": F.col("piece_id") * 2 + 1, "offset": F.lit(0).cast("long")})
-    return cut.filter(F.col("length") < size).join(placed, "piece_id").select(columns).unionByName(full.select(columns))
+    cut = pieces(documents, id_column, text_column, tokenizer_path or default_tokenizer(), size, end_id)
+    most = documents.agg(F.sum(F.floor(F.coalesce(F.octet_length(text_column), F.lit(0)) / size) + 1)).first()[0] or 0
+    return placed(cut if with_ids else cut.drop("tokens"), min(MAX_TASKS, most // PER_TASK + 1), size,
+                  max_documents or size, max_attention, rule)

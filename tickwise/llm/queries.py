@@ -79,7 +79,7 @@ def pages_through_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The place of each piece of each document in sequences of at most 1024 tokens."""
-    packed = packing.pack_documents(_table(spark, folder, "documents"), size=1024, end_id=2)
+    packed = packing.pack_documents(_table(spark, folder, "documents"), size=1024, end_id=2, with_ids=False)
     return packed.select(F.col("id").alias("doc_id"), "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
