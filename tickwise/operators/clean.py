@@ -102,6 +102,12 @@ def dedupe_bars(valid: DataFrame) -> DataFrame:
     return expand_keys(dedupe_keys(valid))
 
 
+def change_columns(open_price: Column, close: Column, previous: Column) -> tuple[Column, Column, Column]:
+    """Price change, change percent and daily return of a bar of doubles; the return is 0 without a previous close."""
+    return (r4(close - open_price), r4((close - open_price) / open_price * 100),
+            F.coalesce(F.when(previous > 0, r4((close - previous) / previous * 100)), F.lit(0.0)))
+
+
 def enrich(bars: DataFrame) -> DataFrame:
     """Add price change, change percent and daily return, and type prices as doubles.
 
@@ -112,13 +118,11 @@ def enrich(bars: DataFrame) -> DataFrame:
     typed = bars.select("stock_id", "symbol", "price_date",
                         *[F.col(c).cast("double").alias(c) for c in PRICE_COLUMNS],
                         "volume", "extraction_timestamp")
-    prev = F.lag("close_price").over(w)
-    o, c = F.col("open_price"), F.col("close_price")
+    change, change_pct, daily_return = change_columns(F.col("open_price"), F.col("close_price"),
+                                                      F.lag("close_price").over(w))
     return typed.select(
         "stock_id", "symbol", "price_date", "open_price", "high_price", "low_price", "close_price", "volume",
-        r4(c - o).alias("price_change"),
-        r4((c - o) / o * 100).alias("price_change_pct"),
-        F.coalesce(F.when(prev > 0, r4((c - prev) / prev * 100)), F.lit(0.0)).alias("daily_return"),
+        change.alias("price_change"), change_pct.alias("price_change_pct"), daily_return.alias("daily_return"),
         "extraction_timestamp",
     ).select(*CLEAN_COLUMNS)
 

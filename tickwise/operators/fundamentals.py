@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.operators.common import as_timestamp
+
 SNAPSHOT_COLUMNS = ["overview_date", "market_cap", "pe_ratio", "peg_ratio", "book_value", "dividend_per_share",
                     "dividend_yield", "eps", "revenue_per_share", "profit_margin", "week_52_high", "week_52_low",
                     "moving_avg_50", "moving_avg_200", "shares_outstanding"]
@@ -42,6 +44,24 @@ def latest_with_range_check(listings: DataFrame, fundamentals: DataFrame, daily_
                     .alias("range_matches")))
 
 
+def merge_snapshots(deliveries: DataFrame, run_ts, stored: DataFrame | None = None) -> DataFrame:
+    """The fundamentals table after the deliveries took effect, in order of creation and id.
+
+    The first row of a stock and day gives the id and creation time, the last one the values; ``updated_at`` becomes
+    ``run_ts`` where a later row updated an earlier one. Rows already ``stored`` come before all deliveries.
+    """
+    columns = ["overview_id", "stock_id", *SNAPSHOT_COLUMNS, "created_at", "updated_at"]
+    rows = deliveries.select(*columns, F.lit(1).alias("turn"))
+    if stored is not None:
+        rows = stored.select(*columns, F.lit(0).alias("turn")).unionByName(rows)
+    order = F.struct("turn", "created_at", "overview_id")
+    merged = rows.groupBy("stock_id", "overview_date").agg(
+        F.min_by(F.struct("overview_id", "created_at", "updated_at"), order).alias("first"),
+        F.max_by(F.struct(*SNAPSHOT_COLUMNS[1:]), order).alias("last"), F.count("*").alias("n"))
+    return merged.select("first.overview_id", "stock_id", "overview_date", "last.*", "first.created_at",
+                         F.when(F.col("n") > 1, as_timestamp(run_ts)).otherwise(F.col("first.updated_at")).alias("updated_at"))
+
+
 def snapshot_faults(fundamentals: DataFrame) -> DataFrame:
     """Per stock its snapshots, and those that repeat a date, have a negative P/E or a 52-week low above the high."""
     return fundamentals.groupBy("stock_id").agg(

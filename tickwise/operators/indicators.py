@@ -133,3 +133,21 @@ def indicator_subset(series: DataFrame, columns: list[str], close: str = "close_
         return framed.select("stock_id", "price_date", *columns)
     full = with_recurrences(framed, close, clustered=True).select("*", *signal_columns(close))
     return full.select("stock_id", "price_date", *columns)
+
+
+def signal_outcomes(series: DataFrame, horizons: tuple[int, ...] = (5, 20), close: str = "close_price") -> DataFrame:
+    """Per signal, label and horizon: how closes moved in the bars that followed, over all stocks.
+
+    Later closes are looked up on the partitioning that the indicators need anyway; what is shuffled after that is one
+    partial sum per task and label.
+    """
+    later = series.select("*", *[F.lead(close, h).over(_by_stock()).alias(f"close_after_{h}") for h in horizons])
+    labelled = with_recurrences(with_frame_indicators(later, close), close, clustered=True).select("*", *signal_columns(close))
+    signals = F.array(*[F.struct(F.lit(s).alias("signal_name"), F.col(s).alias("signal_value")) for s in SIGNAL_COLUMNS])
+    moves = F.array(*[F.struct(F.lit(h).alias("horizon"), F.col(f"close_after_{h}").alias("later")) for h in horizons])
+    rows = (labelled.filter(F.col(close) > 0).select(F.col(close).alias("now"), moves.alias("moves"), F.inline(signals))
+            .filter("signal_value is not null").select("now", "signal_name", "signal_value", F.inline("moves"))
+            .filter("later is not null"))
+    return rows.groupBy("signal_name", "signal_value", "horizon").agg(
+        F.count("*").alias("bars"), F.avg((F.col("later") - F.col("now")) / F.col("now") * 100).alias("mean_return_pct"),
+        F.avg((F.col("later") > F.col("now")).cast("double")).alias("rise_share"))

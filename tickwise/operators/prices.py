@@ -259,3 +259,15 @@ def ytd_performance(listings: DataFrame, daily_bars: DataFrame, as_of=None) -> D
             .select("symbol", "company_name", "ytd_open", "current_price",
                     pct.cast("decimal(38,2)").alias("ytd_return_pct"), "ytd_start_date", "last_date")
             .orderBy(F.col("ytd_return_pct").desc(), F.col("symbol")))
+
+
+def period_bars(daily_bars: DataFrame) -> DataFrame:
+    """Weekly (from Monday) and monthly bars; of repeated daily bars the one with the smallest price_id counts."""
+    values = ["open_price", "high_price", "low_price", "close_price", "volume"]
+    daily = daily_bars.groupBy("stock_id", "price_date").agg(F.min(F.struct("price_id", *values)).alias("bar"))
+    periods = F.array(*[F.struct(F.lit(p).alias("period"), F.trunc("price_date", p).alias("period_start"))
+                        for p in ("week", "month")])
+    return (daily.select("stock_id", "price_date", "bar.*", F.inline(periods)).groupBy("stock_id", "period", "period_start")
+            .agg(F.min_by("open_price", "price_date").alias("open_price"), F.max("high_price").alias("high_price"),
+                 F.min("low_price").alias("low_price"), F.max_by("close_price", "price_date").alias("close_price"),
+                 F.sum("volume").alias("volume"), F.count("*").alias("trading_days")))

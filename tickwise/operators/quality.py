@@ -45,7 +45,7 @@ FOREIGN_KEYS = [
     ("quality_checks", "execution_id", "etl_runs", "execution_id"),
 ]
 
-# Column defaults and text length limits of the listing and run-log tables.
+# Column defaults, required columns and text length limits of the stored tables.
 DEFAULTS = {
     "listings": {"currency": "USD", "is_active": True},
     "etl_runs": {"records_read": 0, "records_processed": 0, "records_inserted": 0, "records_updated": 0,
@@ -53,12 +53,18 @@ DEFAULTS = {
 }
 NOT_NULL = {
     "listings": ["stock_id", "symbol"],
+    "daily_bars": ["price_id", "stock_id", "price_date", "close_price"],
+    "indicator_values": ["indicator_id", "stock_id", "indicator_date", "indicator_type", "indicator_value"],
+    "fundamentals": ["overview_id", "stock_id", "overview_date"],
     "etl_runs": ["execution_id", "job_name", "start_time", "status"],
+    "quality_checks": ["quality_id", "table_name", "check_type"],
 }
 MAX_LENGTH = {
     "listings": {"symbol": 10, "company_name": 255, "sector": 100, "industry": 100, "exchange": 50, "currency": 3},
     "etl_runs": {"job_name": 255, "transformation_name": 255, "execution_type": 50, "status": 20,
                  "server_name": 100},
+    "indicator_values": {"indicator_type": 20, "series_type": 20},
+    "quality_checks": {"table_name": 100, "check_type": 50},
 }
 ROW_ID = {"listings": "stock_id", "etl_runs": "execution_id"}
 
@@ -189,6 +195,24 @@ def price_rule_violations(df: DataFrame) -> Column:
     return reduce(lambda a, b: a | b, [_violated(cond) for _, cond in PRICE_CONSTRAINTS])
 
 
+def broken_price_rules() -> Column:
+    """The names of the price and volume constraints that a row breaks, joined by commas; empty if none."""
+    return F.concat_ws(",", *[F.when(_violated(cond), F.lit(name)) for name, cond in PRICE_CONSTRAINTS])
+
+
+def column_rules(tables: dict[str, DataFrame]) -> DataFrame:
+    """Stored rows that break each NOT NULL and text length rule, one line per rule, from one pass over each table."""
+    found = []
+    for table in STORED_TABLES:
+        rules = [(c, "not null", F.col(c).isNull()) for c in NOT_NULL[table]]
+        rules += [(c, "too long", F.char_length(c) > n) for c, n in MAX_LENGTH.get(table, {}).items()]
+        counts = tables[table].agg(*[F.count_if(broken).alias(f"n_{i}") for i, (_, _, broken) in enumerate(rules)])
+        lines = F.array(*[F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.lit(rule).alias("rule"),
+                                   F.col(f"n_{i}").alias("violations")) for i, (c, rule, _) in enumerate(rules)])
+        found.append(counts.select(F.inline(lines)))
+    return reduce(DataFrame.unionByName, found)
+
+
 def apply_defaults(df: DataFrame, table: str) -> DataFrame:
     """Replace NULLs with the table's column defaults."""
     defaults = DEFAULTS.get(table, {})

@@ -15,7 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwise.operators import clean, dashboard, dimension, fundamentals, indicators, monitoring, prices, quality, reshape
+from tickwise.operators import (clean, dashboard, dimension, fundamentals, indicators, monitoring, prices, quality, reshape,
+                                revisions)
 from tickwise.operators.common import active
 from tickwise.plans import load
 from tickwise.plans.pipeline import RunPaths
@@ -505,6 +506,58 @@ def fundamentals_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     return fundamentals.snapshot_faults(_t(spark, base_dir, "fundamentals"))
 
 
+def upsert_fundamentals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fundamentals table after merging all delivered snapshots, stamped with the newest delivery."""
+    deliveries = _t(spark, base_dir, "fundamentals")
+    merged = fundamentals.merge_snapshots(deliveries, deliveries.agg(F.max("created_at")).scalar())
+    return spark.read.parquet(store.publish(merged, f"{new_run_dir(spark, 'fundamentals')}/fundamentals"))
+
+
+# Upkeep of the stored tables ---------------------------------------------------------------------
+
+def period_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly and monthly bars of the stored daily ones."""
+    return prices.period_bars(_t(spark, base_dir, "daily_bars"))
+
+
+def bar_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bars that the quote service revised after their first extract."""
+    return revisions.bar_revisions(clean.valid_rows(clean.with_validation(_t(spark, base_dir, "raw_bars"))))
+
+
+def signal_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How closes moved 5 and 20 bars after each signal."""
+    return indicators.signal_outcomes(_stored_series(spark, base_dir))
+
+
+def column_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Violations of the NOT NULL and length rules of all stored tables."""
+    return quality.column_rules(_all(spark, base_dir))
+
+
+def refresh_listing_status(spark: SparkSession, base_dir: str, days: int = 30) -> DataFrame:
+    """The listings table with active flags that match the stored bars, stamped with the newest load."""
+    listings, bars = _lb(spark, base_dir)
+    refreshed = dimension.refresh_status(listings, bars, newest_price_day(bars), bars.agg(F.max("created_at")).scalar(), days)
+    return spark.read.parquet(store.publish(refreshed, f"{new_run_dir(spark, 'listings')}/listings"))
+
+
+def repair_stored_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored price table with one valid bar per stock and day; removed rows go to a quarantine table.
+
+    Changed rows are stamped with the newest load. Nothing is published when a recomputed value does not fit its type.
+    """
+    out = new_run_dir(spark, "repair")
+    bars = _t(spark, base_dir, "daily_bars")
+    revisions.judged_bars(bars).write.parquet(f"{out}/judged")
+    judged = spark.read.parquet(f"{out}/judged")
+    repaired = revisions.recomputed(judged.filter("reason is null"), bars.agg(F.max("created_at")).scalar())
+    if misfits := repaired.filter("does_not_fit").count():
+        raise load.LoadCheckError(f"{misfits} rows do not fit the stored types; nothing was written")
+    judged.filter("reason is not null").write.parquet(f"{out}/quarantined_bars")
+    return spark.read.parquet(store.publish(repaired.drop("does_not_fit"), f"{out}/daily_prices"))
+
+
 # Streams and the daily pipeline ---------------------------------------------------------------------
 
 def _table_file(base_dir: str, name: str) -> str:

@@ -651,4 +651,45 @@ SELECT stock_id, count(*) AS snapshots, count(*) - count(DISTINCT overview_date)
        count(*) FILTER (WHERE pe_ratio < 0) AS negative_pe,
        count(*) FILTER (WHERE week_52_low > week_52_high) AS inverted_ranges
 FROM fundamentals GROUP BY stock_id""",
+
+    "upsert_fundamentals": """
+WITH ordered AS (SELECT *, row_number() OVER up AS turn, count(*) OVER (PARTITION BY stock_id, overview_date) AS n,
+                        first_value(overview_id) OVER up AS first_id, first_value(created_at) OVER up AS first_created
+                 FROM fundamentals WINDOW up AS (PARTITION BY stock_id, overview_date ORDER BY created_at, overview_id))
+SELECT first_id AS overview_id, stock_id, overview_date, market_cap, pe_ratio, peg_ratio, book_value, dividend_per_share,
+       dividend_yield, eps, revenue_per_share, profit_margin, week_52_high, week_52_low, moving_avg_50, moving_avg_200,
+       shares_outstanding, first_created AS created_at,
+       CASE WHEN n > 1 THEN (SELECT max(created_at) FROM fundamentals) ELSE updated_at END AS updated_at
+FROM ordered WHERE turn = n""",
+
+    "period_bars": """
+WITH daily AS (SELECT * FROM daily_bars QUALIFY row_number() OVER (PARTITION BY stock_id, price_date ORDER BY price_id) = 1),
+dated AS (SELECT *, unnest(['week', 'month']) AS period FROM daily)
+SELECT stock_id, period, CAST(date_trunc(period, price_date) AS DATE) AS period_start,
+       first(open_price ORDER BY price_date) AS open_price, max(high_price) AS high_price, min(low_price) AS low_price,
+       last(close_price ORDER BY price_date) AS close_price, CAST(sum(volume) AS BIGINT) AS volume, count(*) AS trading_days
+FROM dated GROUP BY ALL""",
+
+    "bar_revisions": f"""
+WITH valid AS (SELECT * REPLACE (CAST(price_date AS DATE) AS price_date) FROM raw_bars WHERE {VALID_BAR}),
+firsts AS (SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY stock_id, price_date ORDER BY extraction_timestamp,
+               close_price, open_price, high_price, low_price, volume NULLS FIRST) = 1),
+lasts AS (SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY stock_id, price_date ORDER BY extraction_timestamp DESC,
+              close_price, open_price, high_price, low_price, volume NULLS FIRST) = 1)
+SELECT f.stock_id, f.price_date, f.extraction_timestamp AS first_extracted, l.extraction_timestamp AS last_extracted,
+       f.open_price AS first_open, l.open_price AS last_open, f.high_price AS first_high, l.high_price AS last_high,
+       f.low_price AS first_low, l.low_price AS last_low, f.close_price AS first_close, l.close_price AS last_close,
+       f.volume AS first_volume, l.volume AS last_volume
+FROM firsts f JOIN lasts l ON f.stock_id = l.stock_id AND f.price_date = l.price_date
+WHERE (f.open_price, f.high_price, f.low_price, f.close_price) <> (l.open_price, l.high_price, l.low_price, l.close_price)
+   OR f.volume IS DISTINCT FROM l.volume""",
+
+    "refresh_listing_status": """
+WITH newest AS (SELECT stock_id, max(price_date) >= (SELECT max(price_date) FROM daily_bars) - 30 AS trades
+                FROM daily_bars GROUP BY stock_id),
+judged AS (SELECT l.*, CASE WHEN n.stock_id IS NULL THEN is_active ELSE trades END AS flag
+           FROM listings l LEFT JOIN newest n ON n.stock_id = l.stock_id)
+SELECT stock_id, symbol, company_name, sector, industry, exchange, currency, flag AS is_active, created_at,
+       CASE WHEN flag IS DISTINCT FROM is_active THEN (SELECT max(created_at) FROM daily_bars) ELSE updated_at END AS updated_at
+FROM judged""",
 }
