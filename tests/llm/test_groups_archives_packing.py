@@ -150,6 +150,11 @@ def test_packing(odd_documents, spark, sf001):
     assert packing.pack_documents(documents.limit(0)).count() == 0
 
 
+def test_packing_is_the_same_without_ids(odd_documents):
+    whole, places = (packing.pack_documents(odd_documents, size=256, with_ids=ids) for ids in (True, False))
+    assert sorted(map(str, whole.drop("ids").collect())) == sorted(map(str, places.collect()))
+
+
 @pytest.mark.parametrize("text", ["<|endoftext|> it's", "é" * 3000 + " " * 5000 + "\n\n x", "a" * 20000, "𝔘 x\x00﻿ 1234 '''LL 'll"])
 def test_token_ids_are_those_of_the_tokenizer(text):
     assert packing.encoder(packing.default_tokenizer())(text) == tokenizer().encode(text, add_special_tokens=False).ids
