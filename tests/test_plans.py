@@ -22,7 +22,7 @@ def test_indicator_plan_has_one_exchange_per_key_and_no_row_udf(spark, sf01):
     assert (len(by_key), len(by_stock)) == (1, 1)
     assert "SinglePartition" not in plan
     assert "BatchEvalPython" not in plan
-    assert "MapInPandas" in plan
+    assert "MapInArrow" in plan and "MapInPandas" not in plan
     assert "partial_min" in plan
 
 

@@ -2,7 +2,7 @@
 
 Plan shape: the series is hash-partitioned on ``stock_id`` once, by the first
 window. The SMA and Bollinger columns are bounded-frame window aggregates in
-the JVM; the EMA, MACD and RSI recurrences then run in one ``mapInPandas``
+the JVM; the EMA, MACD and RSI recurrences then run in one ``mapInArrow``
 pass over the same partitions, already sorted by (stock_id, price_date), so
 the whole indicator plan has a single exchange and no per-group
 materialization. Periods are parameters; the defaults are the usual ones.
@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tickwise.functions.rounding import r4
-from tickwise.operators.kernels import recurrence_partitions
+from tickwise.operators.kernels import RECURRENCE_COLUMNS, recurrence_partitions
 from tickwise.schemas import INDICATOR_COLUMNS, SIGNAL_COLUMNS
 
 SMA_PERIODS = (10, 20, 50, 200)
-RECURRENCE_COLUMNS = ["ema_12", "ema_26", "macd_line", "macd_signal", "macd_histogram", "rsi"]
 BAND_COLUMNS = ["bb_middle", "bb_upper", "bb_lower", "bb_width"]
 
 
@@ -75,9 +74,9 @@ def _recurrence_pass(df: DataFrame, close: str, fast: int, slow: int, signal: in
     out_schema = StructType(df.schema.fields + [StructField(n, DoubleType(), True) for n in RECURRENCE_COLUMNS])
 
     def run(batches):
-        return recurrence_partitions(batches, close, fast, slow, signal, rsi_period)
+        return recurrence_partitions(batches, close, fast=fast, slow=slow, signal=signal, rsi_period=rsi_period)
 
-    return df.sortWithinPartitions("stock_id", "price_date").mapInPandas(run, out_schema)
+    return df.sortWithinPartitions("stock_id", "price_date").mapInArrow(run, out_schema)
 
 
 def with_recurrences(df: DataFrame, close: str = "close_price", fast: int = 12, slow: int = 26,
