@@ -119,9 +119,7 @@ def test_damaged_archives_are_salvaged(zipped):
 
 def tokenizer():
     from tokenizers import Tokenizer
-    t = Tokenizer.from_file(packing.default_tokenizer())
-    t.encode_special_tokens = True
-    return t
+    return Tokenizer.from_file(packing.default_tokenizer())
 
 
 def test_packing(odd_documents, spark, sf001):
@@ -155,7 +153,7 @@ def test_packing_is_the_same_without_ids(odd_documents):
     assert sorted(map(str, whole.drop("ids").collect())) == sorted(map(str, places.collect()))
 
 
-@pytest.mark.parametrize("text", ["<|endoftext|> it's", "é" * 3000 + " " * 5000 + "\n\n x", "a" * 20000, "𝔘 x\x00﻿ 1234 '''LL 'll"])
+@pytest.mark.parametrize("text", ["<|endoftext|> it's", "one  <|endoftext|><|endoftext|>\n two <|endoftext", "é" * 3000 + " " * 5000 + "\n\n x", "a" * 20000, "𝔘 x\x00﻿ 1234 '''LL 'll"])
 def test_token_ids_are_those_of_the_tokenizer(text):
     assert packing.encoder(packing.default_tokenizer())(text) == tokenizer().encode(text, add_special_tokens=False).ids
 

@@ -6,7 +6,7 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ def default_tokenizer() -> str:
 
 @lru_cache(maxsize=1)
 def encoder(tokenizer_path: str):
-    """Text to token ids by a byte-level BPE file of the ``tokenizers`` library; special tokens are ordinary text.
+    """Text to token ids by a byte-level BPE file of the ``tokenizers`` library; an added token in a text is one id.
 
     The ids are those of that library. ``tiktoken`` finds them several times faster, as ids follow merge order here.
     """
@@ -38,9 +38,10 @@ def encoder(tokenizer_path: str):
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]  # these bytes stand for themselves, others for 256 on
     others = [b for b in range(256) if b not in printable]
     byte = {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
-    special = {t["content"] for t in spec["added_tokens"]}
-    ranks = {bytes(byte[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding(os.path.basename(tokenizer_path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    added = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    ranks = {bytes(byte[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in added}
+    encoding = tiktoken.Encoding(os.path.basename(tokenizer_path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+    return partial(encoding.encode, allowed_special=set(added), disallowed_special=())
 
 
 def pieces(documents: DataFrame, id_column: str, text_column: str, tokenizer_path: str, size: int, end_id: int) -> DataFrame:
