@@ -83,6 +83,16 @@ def test_terms_that_disclose(spark):
     assert all(texts[i] == t for i, t, _ in rows if i >= 100)
 
 
+def test_a_term_seen_once_with_an_entity_discloses_it(spark):
+    """Names and addresses are made up for the test."""
+    rows = [(1, "the note by Zebulon from zeb@mail.example")] + [(2 + i, f"the note from day {i}") for i in range(400)]
+    rows += [(1000 + i, "the note by Zebulon from zeb@mail.example") for i in range(3)]  # copies add nothing
+    clean = personal_data.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = {r.row.doc_id: r.clean_text for r in clean}
+    assert all("Zebulon" not in texts[i] and texts[i].startswith("the note") for i in (1, 1000, 1001, 1002))
+    assert all(texts[i] == t for i, t in rows if 1 < i < 1000)
+
+
 def test_quality(documents, spark):
     labels = spark.createDataFrame([(1, None), (None, 0), (1, 0)], "doc_id long, quality int")
     found = quality_rules.judge_documents(documents, labels)

@@ -65,25 +65,24 @@ def _near(text: Column, span: Column, reach: int) -> Column:
                     moved(after, span["stop"], lambda t: t["stop"] < reach))
 
 
-def disclosing_terms(entities: DataFrame, documents: DataFrame, text_column: str, n_documents: int,
-                     min_contexts: int, threshold: float) -> DataFrame:
+def disclosing_terms(entities: DataFrame, documents: DataFrame, text_column: str, n_texts: int,
+                     prior: float, threshold: float) -> DataFrame:
     """Spans of the terms that disclose an entity next to them, per document (``id``, ``text_hash``, ``terms``).
 
-    A pair of entity and term counts only when it was seen in ``min_contexts`` different surroundings, so that copies of
-    one text prove nothing. ``disclosure`` is at least ``threshold``.
+    All counts are of distinct texts, so that copies of one text prove nothing. How likely the entity is given the term is
+    smoothed: ``prior`` more texts with the term are taken to hold the entity as often as any text does. A pair seen once
+    thus counts, but for less than one seen often. ``disclosure`` is at least ``threshold``.
     """
     near = entities.select(*DOC, F.explode("near").alias("n")).select(
-        *DOC, "n.entity", "n.context", F.explode("n.terms").alias("span")).withColumn(
+        *DOC, "n.entity", F.explode("n.terms").alias("span")).withColumn(
         "term", lower_ascii(F.col("span.value")))
-    pairs = materialize(near.groupBy("entity", "term").agg(
-        F.count_distinct("context").alias("contexts"), F.count_distinct(F.struct(*DOC)).alias("together"))
-        .filter(F.col("contexts") >= min_contexts), "entity-terms")
-    n_entity = near.groupBy("entity").agg(F.count_distinct(F.struct(*DOC)).alias("n_entity"))
-    terms = documents.select(F.explode(F.array_distinct(F.regexp_extract_all(
-        lower_ascii(text_of(text_column)), F.lit(TERM), F.lit(0)))).alias("term"))
+    pairs = materialize(near.groupBy("entity", "term").agg(F.count_distinct("text_hash").alias("together")), "entity-terms")
+    n_entity = near.groupBy("entity").agg(F.count_distinct("text_hash").alias("n_entity"))
+    terms = documents.select(text_of(text_column).alias("t")).distinct().select(F.explode(F.array_distinct(
+        F.regexp_extract_all(lower_ascii(F.col("t")), F.lit(TERM), F.lit(0)))).alias("term"))
     n_term = terms.groupBy("term").agg(F.count("*").alias("n_term"))
-    n = F.lit(float(n_documents))
-    told = F.try_divide(F.log2(F.col("together") * n / (F.col("n_entity") * F.col("n_term"))), F.log2(n / F.col("n_entity")))
+    share = F.col("n_entity") / F.lit(float(n_texts))
+    told = F.try_divide(F.log2((F.col("together") + prior * share) / (F.col("n_term") + prior) / share), -F.log2(share))
     found = (pairs.join(n_entity, "entity").join(n_term, "term").withColumn("disclosure", told)
              .filter(F.col("disclosure") >= threshold).select("entity", "term", "disclosure"))
     return (near.join(found, ["entity", "term"]).groupBy(*DOC, "span").agg(F.max("disclosure").alias("disclosure"))
@@ -92,7 +91,7 @@ def disclosing_terms(entities: DataFrame, documents: DataFrame, text_column: str
 
 
 def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", reach: int = 60,
-                       min_contexts: int = 3, threshold: float = 0.75) -> DataFrame:
+                       prior: float = 1.0, threshold: float = 0.75) -> DataFrame:
     """``id``, ``text_hash``, ``spans`` and ``disclosure`` (by start of a term) per document, one row per input row.
 
     Spans are the protected entities and, as kind ``term``, the terms within ``reach`` characters of one that disclose
@@ -104,12 +103,10 @@ def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_col
         "id", "t", F.xxhash64("t").alias("text_hash"), protected_spans(text).alias("entities"))
     near = F.transform("entities", lambda s: F.struct(
         F.concat_ws(":", s["kind"], lower_ascii(s["value"])).alias("entity"),
-        F.xxhash64(F.substring(text, (F.greatest(s["start"] - reach, F.lit(0)) + 1).cast("int"),
-                               (s["stop"] - s["start"] + 2 * reach).cast("int"))).alias("context"),
         _near(text, s, reach).alias("terms")))
     entities = materialize(found.select("id", "text_hash", "entities", near.alias("near")), "protected-entities")
-    terms = disclosing_terms(entities.filter(F.size("near") > 0), documents, text_column, entities.count(),
-                             min_contexts, threshold)
+    terms = disclosing_terms(entities.filter(F.size("near") > 0), documents, text_column,
+                             entities.select("text_hash").distinct().count(), prior, threshold)
     terms = terms.select(F.col("id").alias("term_id"), F.col("text_hash").alias("term_hash"), "terms", "disclosure")
     return entities.join(terms, F.col("id").eqNullSafe(F.col("term_id")) & (F.col("text_hash") == F.col("term_hash")),
                          "left").select("id", "text_hash", in_order(
