@@ -93,6 +93,17 @@ def test_a_term_seen_once_with_an_entity_discloses_it(spark):
     assert all(texts[i] == t for i, t in rows if 1 < i < 1000)
 
 
+def test_a_disclosing_term_is_found_anywhere_in_the_text(spark):
+    """Names and addresses are made up for the test."""
+    gap = "the note from day " * 20
+    rows = [(i, f"zeb@mail.example {gap} Zebulon {gap} ZEBULON 10.0.0.{i}", "x") for i in range(2)]
+    rows += [(2 + i, f"{gap}{i}", "x") for i in range(400)]
+    clean = personal_data.sanitise(spark.createDataFrame(rows, "doc_id long, text string, row string")).collect()
+    texts = {r.row.doc_id: r.clean_text for r in clean}
+    assert all(texts[i] == f"[EMAIL] {gap}  {gap}  [IP]" for i in range(2))
+    assert all(texts[i] == t for i, t, _ in rows if i > 1)
+
+
 def test_quality(documents, spark):
     labels = spark.createDataFrame([(1, None), (None, 0), (1, 0)], "doc_id long, quality int")
     found = quality_rules.judge_documents(documents, labels)

@@ -1,8 +1,8 @@
 """Personal data, and the terms that give it away: sanitisation by information content.
 
-E-mail addresses, IP addresses, card and phone numbers are protected entities. A term near an entity discloses it as
-far as seeing the term tells of the entity: their pointwise mutual information over the corpus, as a part of the
-entity's own information content. A term that occurs only with the entity discloses all of it.
+E-mail addresses, IP addresses, card and phone numbers are protected entities. A term in the same text discloses an
+entity as far as seeing the term tells of the entity: their pointwise mutual information over the corpus, as a part of
+the entity's own information content. The more often a term occurs, and only with the entity, the more it discloses.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.common import let, lower_ascii, materialize, text_of
-from tickwise.llm.spans import SPANS, find_spans, in_order, no_spans, replaced
+from tickwise.llm.spans import find_spans, in_order, no_spans, replaced
 
 #: The look-behinds let a match begin only where a run of its characters begins, or where the last match ended: the
 #: same matches, found in time that grows with the text alone.
@@ -50,67 +50,69 @@ def protected_spans(text: Column) -> Column:
                     find_spans(text, "card", 2, CARD, _is_card), phone)
 
 
-def _near(text: Column, span: Column, reach: int) -> Column:
-    """The whole terms within ``reach`` characters of a span, with their places in the text."""
-    left = F.greatest(span["start"] - reach, F.lit(0).cast("long"))
-    before = F.substring(text, (left + 1).cast("int"), (span["start"] - left).cast("int"))
-    after = F.substring(text, (span["stop"] + 1).cast("int"), F.lit(reach))
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text with spaces in place of the spans; all other places stay as they are."""
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
 
-    def moved(part: Column, by: Column, whole) -> Column:
-        return F.transform(F.filter(find_spans(part, "term", 4, TERM), whole), lambda t: F.struct(
-            (t["start"] + by).alias("start"), t["rank"].alias("rank"), t["kind"].alias("kind"),
-            (t["stop"] + by).alias("stop"), t["value"].alias("value")))
+    def step(done: Column, s: Column) -> Column:
+        gap = F.substring(text, (done["at"] + 1).cast("int"), (s["start"] - done["at"]).cast("int"))
+        blank = F.repeat(F.lit(" "), (s["stop"] - F.greatest(done["at"], s["start"])).cast("int"))
+        return F.struct(F.greatest(done["at"], s["stop"]).alias("at"), F.concat(done["parts"], F.array(gap, blank)).alias("parts"))
 
-    return F.concat(moved(before, left, lambda t: (t["start"] > 0) | (left == 0)),
-                    moved(after, span["stop"], lambda t: t["stop"] < reach))
+    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, start, step, lambda done: F.concat(
+        F.array_join(done["parts"], ""), F.substring(text, (done["at"] + 1).cast("int"), F.char_length(text)))))
 
 
-def disclosing_terms(entities: DataFrame, documents: DataFrame, text_column: str, n_texts: int,
-                     prior: float, threshold: float) -> DataFrame:
-    """Spans of the terms that disclose an entity next to them, per document (``id``, ``text_hash``, ``terms``).
+def disclosing_terms(texts: DataFrame, prior: float, threshold: float) -> DataFrame:
+    """The terms of each text that disclose an entity in it: ``text_hash`` and ``disclosure`` by term.
 
-    All counts are of distinct texts, so that copies of one text prove nothing. How likely the entity is given the term is
-    smoothed: ``prior`` more texts with the term are taken to hold the entity as often as any text does. A pair seen once
-    thus counts, but for less than one seen often. ``disclosure`` is at least ``threshold``.
+    ``texts`` has ``text_hash``, ``entities`` and ``words``. All counts are of distinct texts, so that copies of one text
+    prove nothing. How likely the entity is given the term is smoothed: ``prior`` more texts with the term are taken to
+    hold the entity as often as any text does. A pair seen once thus counts, but for less than one seen often.
+    ``disclosure`` is at least ``threshold``.
     """
-    near = entities.select(*DOC, F.explode("near").alias("n")).select(
-        *DOC, "n.entity", F.explode("n.terms").alias("span")).withColumn(
-        "term", lower_ascii(F.col("span.value")))
-    pairs = materialize(near.groupBy("entity", "term").agg(F.count_distinct("text_hash").alias("together")), "entity-terms")
-    n_entity = near.groupBy("entity").agg(F.count_distinct("text_hash").alias("n_entity"))
-    terms = documents.select(text_of(text_column).alias("t")).distinct().select(F.explode(F.array_distinct(
-        F.regexp_extract_all(lower_ascii(F.col("t")), F.lit(TERM), F.lit(0)))).alias("term"))
-    n_term = terms.groupBy("term").agg(F.count("*").alias("n_term"))
-    share = F.col("n_entity") / F.lit(float(n_texts))
+    n_texts = float(texts.select("text_hash").distinct().count())
+    n_term = texts.dropDuplicates(["text_hash"]).select(F.explode("words").alias("term")).groupBy("term").agg(
+        F.count("*").alias("n_term"))
+    holding = texts.filter(F.size("entities") > 0).dropDuplicates(["text_hash"])
+    names = F.array_distinct(F.transform("entities", lambda s: F.concat_ws(":", s["kind"], lower_ascii(s["value"]))))
+    held = holding.select("text_hash", F.explode(names).alias("entity"))
+    share = F.col("n_entity") / n_texts
+    # Even a term whose every text holds the entity tells too little of it if it is in more texts than this.
+    most = (F.col("n_entity") + prior * share) / F.pow(share, 1 - threshold) - prior
+    held = held.join(held.groupBy("entity").agg(F.count("*").alias("n_entity")), "entity").withColumn("most", most + 1e-6)
+    words = holding.select("text_hash", F.explode("words").alias("term")).join(n_term, "term")
+    pairs = materialize(held.join(words, "text_hash").filter(F.col("n_term") <= F.col("most")).select(
+        "text_hash", "entity", "term", "n_entity", "n_term"), "entity-terms")
     told = F.try_divide(F.log2((F.col("together") + prior * share) / (F.col("n_term") + prior) / share), -F.log2(share))
-    found = (pairs.join(n_entity, "entity").join(n_term, "term").withColumn("disclosure", told)
-             .filter(F.col("disclosure") >= threshold).select("entity", "term", "disclosure"))
-    return (near.join(found, ["entity", "term"]).groupBy(*DOC, "span").agg(F.max("disclosure").alias("disclosure"))
-            .groupBy(*DOC).agg(F.collect_list("span").alias("terms"),
-                               F.map_from_entries(F.collect_list(F.struct("span.start", "disclosure"))).alias("disclosure")))
+    found = (pairs.groupBy("entity", "term", "n_entity", "n_term").agg(F.count("*").alias("together"))
+             .select("entity", "term", told.alias("disclosure")).filter(F.col("disclosure") >= threshold))
+    return (pairs.join(found, ["entity", "term"]).groupBy("text_hash", "term").agg(F.max("disclosure").alias("disclosure"))
+            .groupBy("text_hash").agg(F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("disclosure")))
 
 
-def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", reach: int = 60,
+def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                        prior: float = 1.0, threshold: float = 0.75) -> DataFrame:
-    """``id``, ``text_hash``, ``spans`` and ``disclosure`` (by start of a term) per document, one row per input row.
+    """``id``, ``text_hash``, ``spans`` and ``disclosure`` (by term in lower case) per document, one row per input row.
 
-    Spans are the protected entities and, as kind ``term``, the terms within ``reach`` characters of one that disclose
-    ``threshold`` or more of it. NULL is an empty text. Rows with the same id and text get the same spans; a NULL id is
-    an id like others. An empty table gives no rows. Other columns are not read.
+    Spans are the protected entities and, as kind ``term``, every occurrence in the document of the terms that disclose
+    ``threshold`` or more of one of them. NULL is an empty text. Rows with the same id and text get the same spans; a
+    NULL id is an id like others. An empty table gives no rows. Other columns are not read.
     """
-    text = F.col("t")
     found = documents.select(F.col(id_column).alias("id"), text_of(text_column).alias("t")).select(
-        "id", "t", F.xxhash64("t").alias("text_hash"), protected_spans(text).alias("entities"))
-    near = F.transform("entities", lambda s: F.struct(
-        F.concat_ws(":", s["kind"], lower_ascii(s["value"])).alias("entity"),
-        _near(text, s, reach).alias("terms")))
-    entities = materialize(found.select("id", "text_hash", "entities", near.alias("near")), "protected-entities")
-    terms = disclosing_terms(entities.filter(F.size("near") > 0), documents, text_column,
-                             entities.select("text_hash").distinct().count(), prior, threshold)
-    terms = terms.select(F.col("id").alias("term_id"), F.col("text_hash").alias("term_hash"), "terms", "disclosure")
-    return entities.join(terms, F.col("id").eqNullSafe(F.col("term_id")) & (F.col("text_hash") == F.col("term_hash")),
-                         "left").select("id", "text_hash", in_order(
-                             "entities", F.coalesce(F.col("terms").cast(SPANS), no_spans())).alias("spans"), "disclosure")
+        "id", "t", F.xxhash64("t").alias("text_hash"), protected_spans(F.col("t")).alias("entities"))
+    rest = found.select("id", "text_hash", "entities", _blanked(F.col("t"), F.col("entities")).alias("rest"))
+    texts = materialize(rest.select(
+        "id", "text_hash", "entities",
+        F.when(F.size("entities") > 0, find_spans(F.col("rest"), "term", 4, TERM)).otherwise(no_spans()).alias("terms"),
+        F.array_distinct(F.regexp_extract_all(lower_ascii(F.col("rest")), F.lit(TERM), F.lit(0))).alias("words")),
+        "texts-with-entities")
+    told = disclosing_terms(texts.select("text_hash", "entities", "words"), prior, threshold)
+    marked = F.filter("terms", lambda s: F.try_element_at("disclosure", lower_ascii(s["value"])).isNotNull())
+    holding = texts.filter(F.size("entities") > 0).join(told, "text_hash", "left").select(
+        "id", "text_hash", in_order("entities", F.coalesce(marked, no_spans())).alias("spans"), "disclosure")
+    return holding.union(texts.filter(F.size("entities") == 0).select(
+        "id", "text_hash", F.col("entities").alias("spans"), F.lit(None).cast("map<string,double>").alias("disclosure")))
 
 
 def sanitise(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", remove_at: float = 0.9,
@@ -125,7 +127,7 @@ def sanitise(documents: DataFrame, id_column: str = "doc_id", text_column: str =
 
     def instead(s: Column) -> Column:
         general = F.when(F.rlike(s["value"], F.lit("^[0-9]+$")), "[NUMBER]").otherwise("[WORD]")
-        term = F.when(F.try_element_at("disclosure", s["start"]) >= remove_at, "").otherwise(general)
+        term = F.when(F.try_element_at("disclosure", lower_ascii(s["value"])) >= remove_at, "").otherwise(general)
         return F.when(s["kind"] == "term", term).otherwise(F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))
 
     return rows.join(found, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_hash") == F.col("text_hash"))).select(
