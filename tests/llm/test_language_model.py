@@ -51,6 +51,15 @@ def test_context_helps_on_unseen_texts(spark, sf01):
     assert found[0] > found[1] + 0.05 * found[2]
 
 
+def test_frequent_words_have_their_own_classes(spark):
+    words = [f"w{i:02}" for i in range(40)]
+    rows = [(i, " ".join(words[:i + 1])) for i in range(40)] * 3
+    documents = spark.createDataFrame(rows, "id long, text string").withColumn("held_out", F.lit(False))
+    known = language_model.vocabulary(language_model.word_counts(documents), 100)
+    classes = language_model.word_classes(language_model.encoded(documents, known), known)
+    assert sum(list(classes).count(c) == 1 for c in classes[:31]) == 31
+
+
 def test_no_training_texts(spark, no_documents):
     assert language_model.score_documents(no_documents, held_out()).count() == 0
     only = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
