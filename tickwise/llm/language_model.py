@@ -180,10 +180,8 @@ def _rows(keys: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
 
 
 def first_step(texts: DataFrame, classes: np.ndarray, prior: np.ndarray, start: int, damping: float = 4.0) -> np.ndarray:
-    """The weights after one gradient step from the model that ignores the context.
-
-    The gradient is, by feature and class, how much more often they meet than that model expects. Its step is scaled by
-    the expected number, on a log scale, and damped so that rare features move little.
+    """Feature weights in closed form, not trained: the log of how often a feature and a class meet, over how often they
+    would if the context did not matter. Both numbers are damped, so that rare features weigh little.
     """
     sent = texts.sparkSession.sparkContext.broadcast(classes)
 
