@@ -5,11 +5,11 @@ Every function takes a session and the folder of the stored tables, and returns
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import (exact_dedup, language_model, line_dedup, mixing, packing, personal_data, quality_rules, secrets,
-                          simhash, spans, warc)
+from tickwise.llm import (exact_dedup, filter_audit, language_model, lexical_search, line_dedup, mixing, packing, personal_data,
+                          quality_classifier, quality_rules, secrets, simhash, spans, warc)
 from tickwise.session import new_run_dir
 
 
@@ -17,6 +17,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _checksum_is_two(parts: int) -> Column:
+    """Whether a document belongs to the one part in ``parts`` that models don't learn from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == 2
+
+
 def _span_columns(found: DataFrame, base_kinds: tuple[str, ...]) -> DataFrame:
     """Counts per base kind, a digest of the base spans and all spans as text."""
     base = spans.of_kinds(F.col("spans"), *base_kinds)
@@ -85,5 +90,24 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of each document by a model trained on about six sevenths of them, drawn by a checksum of the id."""
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    held_out = _checksum_is_two(7)
     return language_model.score_documents(_table(spark, folder, "documents"), held_out).withColumnRenamed("id", "doc_id")
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that best match the terms of each benchmark item."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark")).select(
+        "item_id", "rank", F.col("id").alias("doc_id"), "score")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is good, learned from the labels of about three quarters of them."""
+    scored = quality_classifier.score_quality(
+        _table(spark, folder, "documents"), _table(spark, folder, "labels"), _checksum_is_two(4))
+    return scored.withColumnRenamed("id", "doc_id").select(
+        "doc_id", _checksum_is_two(4).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def filters_in_every_order(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes per language, at each step of all 120 orders."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
