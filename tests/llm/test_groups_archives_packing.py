@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import io
 import os
 import random
@@ -117,6 +119,24 @@ def test_damaged_archives_are_salvaged(zipped):
     assert [r["start"] for r in found[1:]] == [r["stop"] for r in found[:-1]] and found[-1]["stop"] == len(data)
 
 
+def test_records_of_other_writers():
+    """Records made up for the test: without an HTTP header, and with digests of other algorithms and encodings."""
+    http = b"HTTP/1.1 200 OK\r\nA: b\r\n\r\n"
+
+    def made(kind, content, block, **more):
+        fields = {"WARC-Type": kind, "WARC-Record-ID": "<urn:uuid:1>", "Content-Type": content, "Content-Length": len(block), **more}
+        return ("WARC/1.0\r\n" + "".join(f"{k.replace('_', '-')}: {v}\r\n" for k, v in fields.items()) + "\r\n").encode() + block + b"\r\n\r\n"
+
+    sha1, sha256 = hashlib.sha1(b"page"), hashlib.sha256(b"page")
+    responses = [f"sha256:{sha256.hexdigest()}", f"SHA1:{sha1.hexdigest()}", f"sha256:{base64.b32encode(sha256.digest()).decode()}", "blake3:00"]
+    data = [made("conversion", "text/plain", b"one\r\n\r\ntwo"), made("warcinfo", "application/warc-fields", b"software: x")]
+    data += [made("response", "application/http; msgtype=response", http + b"page", WARC_Payload_Digest=d) for d in responses]
+    data += [made("response", "application/http", http + b"page", WARC_Payload_Digest=f"md5:{'0' * 32}")]
+    found = list(warc.salvage(io.BytesIO(b"".join(data))))
+    assert [r.get("payload") for r in found] == [b"one\r\n\r\ntwo", b"software: x"] + [b"page"] * 4 + [None]
+    assert found[-1]["problem"] == "wrong payload digest"
+
+
 def tokenizer():
     from tokenizers import Tokenizer
     return Tokenizer.from_file(packing.default_tokenizer())

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import os
+import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,8 +43,8 @@ def test_equal_documents(documents, fan_in):
 
 def test_repeated_lines(documents, monkeypatch):
     expected = plain.without_repeated_lines(pairs(documents))
-    for most in (1000, 1):  # nearly all repeated lines count as very frequent, or none does
-        monkeypatch.setattr(line_dedup, "MAX_HOT", most)
+    for most in (3, 20_000):  # nearly all repeated lines count as very frequent, or none does
+        monkeypatch.setattr(line_dedup, "FREQUENT", most)
         found = line_dedup.drop_repeated_lines(documents)
         same(found.select("row.doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256)).collect(), expected)
         assert found.select("row.*").columns == documents.columns
@@ -159,3 +162,49 @@ def test_empty_tables(no_documents, spark):
     assert quality_rules.judge_documents(no_documents, labels).count() == 0
     sizes = mixing.document_sizes(no_documents)
     assert mixing.mixing_plan(sizes, mixing.cycle_weights(sizes, (3, 1, 2))).count() == 0
+
+
+def test_rebuilding_a_text_keeps_all_between_spans(spark):
+    """Spans overlap here, and gaps begin with a byte-order mark or lie beyond the basic plane."""
+    text, ends = "﻿ab﻿c𝔘d﻿﻿efgh", [(1, 3), (2, 4), (2, 3), (6, 7), (8, 8), (9, 13)]
+    found = spark.range(1).select(F.lit(text).alias("t"), F.expr("array(" + ",".join(
+        f"named_struct('start', {a}L, 'rank', 0, 'kind', 'k', 'stop', {b}L, 'value', 'v')" for a, b in ends) + ")").alias("s"))
+    got = found.select(spans.blanked(F.col("t"), F.col("s")), spans.replaced(F.col("t"), F.col("s"), lambda s: F.lit("<>"))).first()
+    covered = {i for a, b in ends for i in range(a, b)}
+    assert got[0] == "".join(" " if i in covered else c for i, c in enumerate(text))
+    assert got[1] == "﻿<>c𝔘<>﻿<>﻿<>"
+
+
+def test_a_log_with_many_entities(spark):
+    """Addresses and names are made up for the test; 40,000 of each stand in one text."""
+    log = "\n".join(f"user{i} u{i}@mail.example 10.{i % 250}.{i // 250}.7 é" for i in range(40_000))
+    rows = [(1, log), (2, log)] + [(3 + i, f"the note of day {i}") for i in range(50)]
+    started = time.monotonic()
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    counts = {r.id: (r.e, r.t) for r in found.select("id", *[
+        F.size(spans.of_kinds(F.col("spans"), *k)).alias(n) for n, k in (("e", ["email", "ip"]), ("t", ["term"]))]).collect()}
+    assert counts[1] == counts[2] and counts[1][0] == 80_000 and counts[1][1] >= 40_000 and counts[3] == (0, 0)
+    assert time.monotonic() - started < 60
+
+
+def test_disclosing_terms_equal_plain_counts(spark):
+    """All pairs of entity and term, counted one by one."""
+    draw, rows = random.Random(3), []
+    for i in range(120):
+        named = [f"p{draw.randrange(12)}@mail.example" for _ in range(draw.randrange(3))]
+        rows.append((i, " ".join(named + [f"word{draw.randrange(40)}" for _ in range(6)])))
+    rows += [(1000 + i, t) for i, t in rows[:20]]
+    texts = {t for _, t in rows}
+    entities = {t: {w for w in t.split() if "@" in w} for t in texts}
+    terms = {t: {w for w in t.split() if "@" not in w} for t in texts}
+    expected = set()
+    for t in texts:
+        for e in entities[t]:
+            share = sum(e in x for x in entities.values()) / len(texts)
+            for w in terms[t]:
+                n, both = sum(w in x for x in terms.values()), sum(w in terms[x] and e in entities[x] for x in texts)
+                if math.log2((both + share) / (n + 1) / share) / -math.log2(share) >= 0.3:
+                    expected |= {(i, w) for i, own in rows if own == t}
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), threshold=0.3)
+    got = found.select("id", F.explode("spans").alias("s")).filter("s.kind = 'term'").collect()
+    assert {(r.id, r.s.value) for r in got} == expected and expected

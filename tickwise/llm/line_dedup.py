@@ -9,8 +9,8 @@ from tickwise.llm.common import lower_ascii, materialize, strip, text_of
 
 #: A line is known by two independent 64-bit hashes; a document by its id and the hash of its text.
 LINE, DOC = ["h1", "h2"], ["id", "text_hash"]
-#: At most so many lines are handled as very frequent ones.
-MAX_HOT = 1000
+#: A line with more rows than this is handled as a very frequent one. Up to BROADCAST_LINES of those are sent to every task.
+FREQUENT, BROADCAST_LINES = 20_000, 100_000
 
 
 def line_hashes(documents: DataFrame, id_column: str, text_column: str, min_chars: int) -> DataFrame:
@@ -27,15 +27,14 @@ def repeated_lines(lines: DataFrame, min_docs: int) -> DataFrame:
     """The lines to remove, as document and position: all but those in the last document that holds them.
 
     Hashes are range-partitioned and sorted by document (last first) and position, so that one pass over a sorted
-    partition sees each line's keeper first. Lines that hold over a thousandth of all rows, of which there can be no
-    more than a thousand, would fill one task; they are counted with partial sums instead and their keepers sent
-    to all tasks.
+    partition sees each line's keeper first. A line of more than FREQUENT rows would fill one task; such lines are
+    counted with partial sums instead, and their keepers joined back to their rows.
     """
-    limit = lines.count() / MAX_HOT
-    hot = lines.groupBy(*LINE).count().filter(F.col("count") > limit).select(*LINE)
-    keepers = (lines.join(F.broadcast(hot), LINE).groupBy(*LINE)
+    hot = materialize(lines.groupBy(*LINE).count().filter(F.col("count") > FREQUENT).select(*LINE), "frequent-lines")
+    sent = F.broadcast if hot.count() <= BROADCAST_LINES else (lambda side: side)
+    keepers = (lines.join(sent(hot), LINE).groupBy(*LINE)
                .agg(F.count_distinct(F.struct(*DOC)).alias("n_docs"), F.max("id").alias("keeper")))
-    marked = lines.join(F.broadcast(keepers), LINE, "left")
+    marked = lines.join(sent(keepers), LINE, "left")
     order = Window.partitionBy(*LINE).orderBy(F.col("id").desc_nulls_last(), "text_hash", "pos")
     whole = Window.partitionBy(*LINE)
     new_doc = ~F.struct(*DOC).eqNullSafe(F.lag(F.struct(*DOC)).over(order))

@@ -29,9 +29,11 @@ def default_tokenizer() -> str:
 def encoder(tokenizer_path: str):
     """Text to token ids by a byte-level BPE file of the ``tokenizers`` library; an added token in a text is one id.
 
-    The ids are those of that library. ``tiktoken`` finds them several times faster, as ids follow merge order here.
+    The ids are those of that library. ``tiktoken`` finds them several times faster, as ids follow merge order here. It
+    refuses texts with about a million white-space characters in a row; the library itself encodes those.
     """
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(tokenizer_path, encoding="utf-8") as file:
         spec = json.load(file)
@@ -41,7 +43,15 @@ def encoder(tokenizer_path: str):
     added = {t["content"]: t["id"] for t in spec["added_tokens"]}
     ranks = {bytes(byte[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in added}
     encoding = tiktoken.Encoding(os.path.basename(tokenizer_path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
-    return partial(encoding.encode, allowed_special=set(added), disallowed_special=())
+    fast = partial(encoding.encode, allowed_special=set(added), disallowed_special=())
+
+    def encode(text: str) -> list[int]:
+        try:
+            return fast(text)
+        except ValueError:
+            return Tokenizer.from_file(tokenizer_path).encode(text, add_special_tokens=False).ids
+
+    return encode
 
 
 def pieces(documents: DataFrame, id_column: str, text_column: str, tokenizer_path: str, size: int, end_id: int) -> DataFrame:

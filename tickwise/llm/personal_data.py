@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.common import let, lower_ascii, materialize, text_of
-from tickwise.llm.spans import find_spans, in_order, no_spans, replaced
+from tickwise.llm.spans import blanked, find_spans, in_order, no_spans, replaced
 
 #: The look-behinds let a match begin only where a run of its characters begins, or where the last match ended: the
 #: same matches, found in time that grows with the text alone.
@@ -23,6 +23,8 @@ IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"
 TERM = r"[\p{L}\p{N}]{3,}+"
 BASE_KINDS = ("email", "ip", "card", "phone")
 DOC = ["id", "text_hash"]
+#: Numbers that mark which texts occur again, and buckets of the terms that disclose something in a text.
+MARKS, LOOKUP = 1 << 17, 256
 
 
 def _digits(value: Column) -> Column:
@@ -50,37 +52,53 @@ def protected_spans(text: Column) -> Column:
                     find_spans(text, "card", 2, CARD, _is_card), phone)
 
 
-def _blanked(text: Column, spans: Column) -> Column:
-    """The text with spaces in place of the spans; all other places stay as they are."""
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
+def _bucket(term: Column) -> Column:
+    return F.pmod(F.xxhash64(term), F.lit(LOOKUP)).cast("int")
 
-    def step(done: Column, s: Column) -> Column:
-        gap = F.substring(text, (done["at"] + 1).cast("int"), (s["start"] - done["at"]).cast("int"))
-        blank = F.repeat(F.lit(" "), (s["stop"] - F.greatest(done["at"], s["start"])).cast("int"))
-        return F.struct(F.greatest(done["at"], s["stop"]).alias("at"), F.concat(done["parts"], F.array(gap, blank)).alias("parts"))
 
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, start, step, lambda done: F.concat(
-        F.array_join(done["parts"], ""), F.substring(text, (done["at"] + 1).cast("int"), F.char_length(text)))))
+def disclosed(term: Column) -> Column:
+    """How much a term discloses by the column ``disclosure``, which holds terms by bucket; NULL if it isn't there."""
+    own = lower_ascii(term)
+    return F.try_element_at(F.try_element_at("disclosure", _bucket(own)), own)
+
+
+def distinct_texts(texts: DataFrame) -> DataFrame:
+    """One row of ``texts`` per ``text_hash``; only rows whose text may occur again are shuffled.
+
+    Texts that occur again mark a bit by their hash, in MARKS numbers of 64 bits. A row without a mark is the only one.
+    """
+    place, bit = F.pmod("text_hash", F.lit(MARKS)), F.pmod(F.floor(F.col("text_hash") / MARKS), F.lit(64)).cast("int")
+    again = texts.groupBy("text_hash").count().filter("count > 1")
+    marks = again.groupBy(place.alias("place")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("marks"))
+    marked = texts.join(F.broadcast(marks), place == F.col("place"), "left").withColumn(
+        "again", F.coalesce(F.getbit("marks", bit) == 1, F.lit(False))).select(*texts.columns, "again")
+    return marked.filter(~F.col("again")).union(marked.filter("again").dropDuplicates(["text_hash"])).drop("again")
 
 
 def disclosing_terms(texts: DataFrame, prior: float, threshold: float) -> DataFrame:
-    """The terms of each text that disclose an entity in it: ``text_hash`` and ``disclosure`` by term.
+    """The terms of each text that disclose an entity in it: ``text_hash`` and ``disclosure`` by bucket and term.
 
     ``texts`` has ``text_hash``, ``entities`` and ``words``. All counts are of distinct texts, so that copies of one text
     prove nothing. How likely the entity is given the term is smoothed: ``prior`` more texts with the term are taken to
     hold the entity as often as any text does. A pair seen once thus counts, but for less than one seen often.
-    ``disclosure`` is at least ``threshold``.
+    ``disclosure`` is at least ``threshold``. Entities that the same texts hold have the same figures for every term, so one
+    stands for all: a log with thousands of addresses is not paired with them one by one.
     """
     n_texts = float(texts.select("text_hash").distinct().count())
-    n_term = texts.dropDuplicates(["text_hash"]).select(F.explode("words").alias("term")).groupBy("term").agg(
+    n_term = distinct_texts(texts.select("text_hash", "words")).select(F.explode("words").alias("term")).groupBy("term").agg(
         F.count("*").alias("n_term"))
     holding = texts.filter(F.size("entities") > 0).dropDuplicates(["text_hash"])
     names = F.array_distinct(F.transform("entities", lambda s: F.concat_ws(":", s["kind"], lower_ascii(s["value"]))))
-    held = holding.select("text_hash", F.explode(names).alias("entity"))
+    every = holding.select("text_hash", F.explode(names).alias("entity"))
+    in_texts = ["n_entity", "texts", "same_texts"]
+    entities = every.groupBy("entity").agg(F.count("*").alias("n_entity"), F.bit_xor(F.xxhash64("text_hash")).alias("texts"),
+                                           F.bit_xor(F.xxhash64(F.lit(1), "text_hash")).alias("same_texts"))
     share = F.col("n_entity") / n_texts
     # Even a term whose every text holds the entity tells too little of it if it is in more texts than this.
     most = (F.col("n_entity") + prior * share) / F.pow(share, 1 - threshold) - prior
-    held = held.join(held.groupBy("entity").agg(F.count("*").alias("n_entity")), "entity").withColumn("most", most + 1e-6)
+    alike = entities.groupBy(*in_texts).agg(F.min("entity").alias("entity"))
+    held = every.join(alike, "entity").select("text_hash", "entity", "n_entity", (most + 1e-6).alias("most"))
     words = holding.select("text_hash", F.explode("words").alias("term")).join(n_term, "term")
     pairs = materialize(held.join(words, "text_hash").filter(F.col("n_term") <= F.col("most")).select(
         "text_hash", "entity", "term", "n_entity", "n_term"), "entity-terms")
@@ -88,7 +106,9 @@ def disclosing_terms(texts: DataFrame, prior: float, threshold: float) -> DataFr
     found = (pairs.groupBy("entity", "term", "n_entity", "n_term").agg(F.count("*").alias("together"))
              .select("entity", "term", told.alias("disclosure")).filter(F.col("disclosure") >= threshold))
     return (pairs.join(found, ["entity", "term"]).groupBy("text_hash", "term").agg(F.max("disclosure").alias("disclosure"))
-            .groupBy("text_hash").agg(F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("disclosure")))
+            .groupBy("text_hash", _bucket(F.col("term")).alias("bucket"))
+            .agg(F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("terms"))
+            .groupBy("text_hash").agg(F.map_from_entries(F.collect_list(F.struct("bucket", "terms"))).alias("disclosure")))
 
 
 def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -101,18 +121,18 @@ def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_col
     """
     found = documents.select(F.col(id_column).alias("id"), text_of(text_column).alias("t")).select(
         "id", "t", F.xxhash64("t").alias("text_hash"), protected_spans(F.col("t")).alias("entities"))
-    rest = found.select("id", "text_hash", "entities", _blanked(F.col("t"), F.col("entities")).alias("rest"))
+    rest = found.select("id", "text_hash", "entities", blanked(F.col("t"), F.col("entities")).alias("rest"))
     texts = materialize(rest.select(
         "id", "text_hash", "entities",
         F.when(F.size("entities") > 0, find_spans(F.col("rest"), "term", 4, TERM)).otherwise(no_spans()).alias("terms"),
         F.array_distinct(F.regexp_extract_all(lower_ascii(F.col("rest")), F.lit(TERM), F.lit(0))).alias("words")),
         "texts-with-entities")
     told = disclosing_terms(texts.select("text_hash", "entities", "words"), prior, threshold)
-    marked = F.filter("terms", lambda s: F.try_element_at("disclosure", lower_ascii(s["value"])).isNotNull())
+    marked = F.filter("terms", lambda s: disclosed(s["value"]).isNotNull())
     holding = texts.filter(F.size("entities") > 0).join(told, "text_hash", "left").select(
         "id", "text_hash", in_order("entities", F.coalesce(marked, no_spans())).alias("spans"), "disclosure")
     return holding.union(texts.filter(F.size("entities") == 0).select(
-        "id", "text_hash", F.col("entities").alias("spans"), F.lit(None).cast("map<string,double>").alias("disclosure")))
+        "id", "text_hash", F.col("entities").alias("spans"), F.lit(None).cast("map<int,map<string,double>>").alias("disclosure")))
 
 
 def sanitise(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", remove_at: float = 0.9,
@@ -127,7 +147,7 @@ def sanitise(documents: DataFrame, id_column: str = "doc_id", text_column: str =
 
     def instead(s: Column) -> Column:
         general = F.when(F.rlike(s["value"], F.lit("^[0-9]+$")), "[NUMBER]").otherwise("[WORD]")
-        term = F.when(F.try_element_at("disclosure", lower_ascii(s["value"])) >= remove_at, "").otherwise(general)
+        term = F.when(disclosed(s["value"]) >= remove_at, "").otherwise(general)
         return F.when(s["kind"] == "term", term).otherwise(F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))
 
     return rows.join(found, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_hash") == F.col("text_hash"))).select(

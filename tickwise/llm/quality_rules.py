@@ -140,8 +140,13 @@ def learn_rules(labelled: DataFrame, max_rules: int = 8, max_conditions: int = 3
 
 def measured(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``id``, the statistics and the measures of each document."""
-    return documents.select(F.col(id_column).alias("id"), text_statistics(text_of(text_column)).alias("s")).select(
-        "id", "s.*").withColumns({m: f() for m, f in MEASURES.items() if m != "n_words"})
+    return _with_measures(documents.select(F.col(id_column).alias("id"), text_statistics(text_of(text_column)).alias("s")))
+
+
+def _with_measures(counted: DataFrame) -> DataFrame:
+    """The statistics in struct ``s`` as columns, and the measures made from them."""
+    own = [c for c in counted.columns if c != "s"]
+    return counted.select(*own, "s.*").withColumns({m: f() for m, f in MEASURES.items() if m != "n_words"})
 
 
 def training_rows(statistics: DataFrame, labels: DataFrame) -> DataFrame:
@@ -171,13 +176,12 @@ def judge_documents(documents: DataFrame, labels: DataFrame, id_column: str = "d
 
 
 def keep_good(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents that pass, with all their columns; texts are never shuffled.
+    """The documents that pass, with all their columns; texts are measured once and never shuffled.
 
-    The rules are learned from the labelled documents first and then applied as the documents are read.
+    The documents are written with their measures, so that the rules can be learned from the labelled ones and then applied.
     """
-    known = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).join(
-        labels.select("doc_id").distinct(), "doc_id", "left_semi")
-    rules = learn_rules(materialize(training_rows(measured(known), labels), "labelled-statistics"))
-    judged = documents.select(F.struct("*").alias("row"), text_statistics(text_of(text_column)).alias("s"))
-    return (judged.select("row", "s.*").withColumns({m: f() for m, f in MEASURES.items() if m != "n_words"})
-            .filter(~fails_basics() & ~rejected_by(rules)).select("row.*"))
+    judged = materialize(_with_measures(documents.select(
+        F.struct("*").alias("row"), F.col(id_column).alias("id"), text_statistics(text_of(text_column)).alias("s"))),
+        "measured-documents")
+    rules = learn_rules(materialize(training_rows(judged.drop("row"), labels), "labelled-statistics"))
+    return judged.filter(~fails_basics() & ~rejected_by(rules)).select("row.*")

@@ -75,10 +75,12 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pages_through_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all pages, written to WARC archives in the shared folder and read back."""
+    """The records of all pages, written to WARC archives in the shared folder and read back; damage there is an error."""
     archives = warc.write_archives(_table(spark, folder, "pages"), new_run_dir(spark, "archives"))
-    records = warc.read_archives(archives, with_payload=False).filter("problem is null")
-    return records.select(F.col("page_id").cast("long"), "payload_bytes", "payload_digest", "record_type",
+    records = warc.read_archives(archives, with_payload=False)
+    sound = F.when(F.col("problem").isNull(), F.col("page_id").cast("long")).otherwise(
+        F.raise_error(F.concat_ws(": ", "archive", "problem")))
+    return records.select(sound.alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                           F.col("refers_to").cast("long"))
 
 

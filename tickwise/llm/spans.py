@@ -50,15 +50,39 @@ def of_kinds(spans: Column, *kinds: str) -> Column:
     return F.filter(spans, lambda s: s["kind"].isin(*kinds))
 
 
+def _reached(stops: Column, chunk: int = 256) -> Column:
+    """Per entry the largest of it and all before; entries are compared in chunks, so that long lists stay cheap."""
+    def run(parts: Column) -> Column:
+        return let(F.transform(parts, F.array_max), lambda tops: F.flatten(F.transform(parts, lambda part, c: F.transform(
+            part, lambda _, i: F.greatest(F.array_max(F.slice(tops, F.lit(1), c)), F.array_max(F.slice(part, F.lit(1), i + 1)))))))
+    return let(F.transform(F.sequence(F.lit(0), F.floor((F.size(stops) - 1) / chunk).cast("int")),
+                           lambda c: F.slice(stops, c * chunk + 1, F.lit(chunk))), run)
+
+
+def rebuilt(text: Column, spans: Column, by: Callable[[Column, Column], Column]) -> Column:
+    """The text with ``by(span, reached)`` in place of each span, where earlier spans reached up to ``reached``.
+
+    Gaps are cut from the text in UTF-32, where each place is found at once; a blank in front saves a byte-order mark.
+    """
+    def gap(raw: Column, start: Column, stop: Column) -> Column:
+        own = F.concat(F.encode(F.lit(" "), "UTF-32"), F.substring(raw, (start * 4 + 1).cast("int"), ((stop - start) * 4).cast("int")))
+        return F.when(stop > start, F.substring(F.decode(own, "UTF-32"), F.lit(2), (stop - start).cast("int"))).otherwise("")
+
+    def parts(raw: Column, reached: Column) -> Column:
+        before = lambda i: F.coalesce(F.get(reached, i - 1), F.lit(0).cast("long"))
+        return F.concat(F.flatten(F.transform(spans, lambda s, i: F.array(gap(raw, before(i), s["start"]), by(s, before(i))))),
+                        F.array(gap(raw, before(F.size(spans)), F.char_length(text))))
+
+    return F.when(F.size(spans) == 0, text).otherwise(let(F.encode(text, "UTF-32"), lambda raw: let(
+        _reached(F.transform(spans, lambda s: s["stop"])), lambda reached: F.array_join(parts(raw, reached), ""))))
+
+
 def replaced(text: Column, spans: Column, by: Callable[[Column], Column]) -> Column:
     """The text with each span replaced by ``by(span)``; a span that starts inside an earlier one is part of it."""
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
+    return rebuilt(text, spans, lambda s, reached: F.when(s["start"] >= reached, by(s)).otherwise(""))
 
-    def step(done: Column, s: Column) -> Column:
-        gap = F.substring(text, (done["at"] + 1).cast("int"), (s["start"] - done["at"]).cast("int"))
-        fresh = s["start"] >= done["at"]
-        return F.struct(F.greatest(done["at"], s["stop"]).alias("at"),
-                        F.when(fresh, F.concat(done["parts"], F.array(gap, by(s)))).otherwise(done["parts"]).alias("parts"))
 
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, start, step, lambda done: F.concat(
-        F.array_join(done["parts"], ""), F.substring(text, (done["at"] + 1).cast("int"), F.char_length(text)))))
+def blanked(text: Column, spans: Column) -> Column:
+    """The text with spaces in place of the spans; all other places stay as they are."""
+    return rebuilt(text, spans, lambda s, reached: F.repeat(
+        F.lit(" "), F.greatest(F.lit(0), s["stop"] - F.greatest(reached, s["start"])).cast("int")))

@@ -46,8 +46,25 @@ def record(page_id: str | None, url: str | None, payload: bytes, refers_to: str
     return head.encode() + block + b"\r\n\r\n"
 
 
+def check_digest(data: bytes, digest: str, what: str) -> None:
+    """Raise ValueError if ``algorithm:value`` is not the digest of ``data``, in base32 or hexadecimal digits.
+
+    An algorithm that is unknown here proves nothing.
+    """
+    name, _, value = digest.partition(":")
+    name = name.lower().replace("-", "")
+    if value and name in ("md5", "sha1", "sha256", "sha384", "sha512"):
+        own = hashlib.new(name, data).digest()
+        if value.lower() != own.hex() and value.upper().rstrip("=") != base64.b32encode(own).decode().rstrip("="):
+            raise ValueError(f"wrong {what} digest")
+
+
 def parse_record(data: bytes) -> dict:
-    """The fields and payload of one whole record; ValueError says what is wrong with it."""
+    """The fields and payload of one whole record; ValueError says what is wrong with it.
+
+    The payload of an ``application/http`` record is what follows its HTTP header; that of any other is its whole block. The
+    payload digest of a response sent in chunks is not checked, as writers differ in what it covers.
+    """
     head, found, rest = data.partition(b"\r\n\r\n")
     version, _, lines = head.partition(b"\r\n")
     if not found or version not in (b"WARC/1.0", b"WARC/1.1"):
@@ -56,12 +73,16 @@ def parse_record(data: bytes) -> dict:
     length = fields.get("content-length", "")
     if not length.isdigit() or len(rest) != int(length) + 4 or rest[-4:] != b"\r\n\r\n":
         raise ValueError("wrong length")
-    payload, digest = rest[:-4].partition(b"\r\n\r\n")[2], fields.get("warc-payload-digest", "").removeprefix("sha1:")
-    if fields.get("warc-type") == "response" and digest and payload_digest(payload) != digest:
-        raise ValueError("wrong payload digest")
+    block = payload = rest[:-4]
+    digest = fields.get("warc-payload-digest", "")
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        http, _, payload = block.partition(b"\r\n\r\n")
+        if not re.search(rb"(?i)\r\ntransfer-encoding:", http) and fields.get("warc-type") == "response":
+            check_digest(payload, digest, "payload")
+    check_digest(block, fields.get("warc-block-digest", ""), "block")
     bare = lambda name: fields.get(name, "")[1:-1].removeprefix("urn:page:") or None
     return {"page_id": bare("warc-record-id"), "record_type": fields.get("warc-type"), "refers_to": bare("warc-refers-to"),
-            "url": fields.get("warc-target-uri"), "payload_digest": digest,
+            "url": fields.get("warc-target-uri"), "payload_digest": digest.removeprefix("sha1:"),
             "payload_bytes": int(fields.get("warc-payload-length") or len(payload)), "payload": payload}
 
 
