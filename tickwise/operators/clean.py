@@ -69,6 +69,16 @@ def split_valid(raw: DataFrame, date_range: tuple[int, int] | None = None) -> tu
     return valid_rows(validated), rejected_rows(validated)
 
 
+def write_routed(validated: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write validated bars once, valid and invalid ones to folders of their own; returns (valid, rejected) read from there.
+
+    The raw bars are thus scanned and validated once, however much is done with either part.
+    """
+    validated.write.mode("overwrite").partitionBy("is_valid_row").parquet(folder)
+    routed = validated.sparkSession.read.schema(validated.schema).parquet(folder)
+    return valid_rows(routed), rejected_rows(routed)
+
+
 def dedupe_keys(valid: DataFrame) -> DataFrame:
     """Per (stock_id, price_date), the best row so far as one ordering struct ``k``.
 

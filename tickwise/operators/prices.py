@@ -241,21 +241,20 @@ def volatility(listings: DataFrame, daily_bars: DataFrame, as_of=None, days: int
 def ytd_performance(listings: DataFrame, daily_bars: DataFrame, as_of=None) -> DataFrame:
     """Return from each stock's first close of ``as_of``'s year to its newest close.
 
-    Stocks without a bar in that year drop out. Repeated rows on either date
-    pair with each other, so every copy shows up.
+    Stocks without a bar in that year drop out. Repeated rows on either date pair with each other, so every copy shows up.
+    The price table is read once, from the start of the year on: the newest bar of a stock with one in the year is there.
     """
     year = F.year(as_date(as_of))
-    bounds = daily_bars.groupBy("stock_id").agg(
-        F.min(F.when(F.year("price_date") == year, F.col("price_date"))).alias("ytd_start_date"),
-        F.max("price_date").alias("last_date")).filter(F.col("ytd_start_date").isNotNull())
-    first = (daily_bars.join(bounds, "stock_id")
-             .filter(F.col("price_date") == F.col("ytd_start_date"))
-             .select("stock_id", "ytd_start_date", "last_date", F.col("close_price").alias("ytd_open")))
-    last = (daily_bars.join(bounds.select("stock_id", F.col("last_date").alias("price_date")),
-                            ["stock_id", "price_date"], "left_semi")
-            .select("stock_id", F.col("close_price").alias("current_price")))
+    days = daily_bars.filter(F.col("price_date") >= F.make_date(year, F.lit(1), F.lit(1))).groupBy("stock_id", "price_date").agg(
+        F.collect_list("close_price").alias("closes"))
+    day = F.struct("price_date", "closes")
+    ends = (days.groupBy("stock_id").agg(F.min(F.when(F.year("price_date") == year, day)).alias("first"), F.max(day).alias("last"))
+            .filter("first is not null")
+            .select("stock_id", F.col("first.price_date").alias("ytd_start_date"), F.col("last.price_date").alias("last_date"),
+                    F.explode("first.closes").alias("ytd_open"), "last.closes")
+            .select("*", F.explode("closes").alias("current_price")))
     pct = F.round(F.try_divide(F.col("current_price") - F.col("ytd_open"), F.col("ytd_open")) * 100, 2)
-    return (listings.join(first, "stock_id").join(last, "stock_id")
+    return (listings.join(ends, "stock_id")
             .select("symbol", "company_name", "ytd_open", "current_price",
                     pct.cast("decimal(38,2)").alias("ytd_return_pct"), "ytd_start_date", "last_date")
             .orderBy(F.col("ytd_return_pct").desc(), F.col("symbol")))

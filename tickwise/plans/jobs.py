@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from tickwise.operators import (clean, dashboard, dimension, fundamentals, indicators, monitoring, prices, quality, reshape,
                                 revisions)
 from tickwise.operators.common import active
-from tickwise.plans import load
+from tickwise.plans import incremental, load
 from tickwise.plans.pipeline import RunPaths
 from tickwise.plans.pipeline import daily_etl_run as run_pipeline
-from tickwise.schemas import CLEAN_BARS, CLEAN_COLUMNS, WIDE_BARS
+from tickwise.schemas import CLEAN_BARS, CLEAN_COLUMNS, INDICATOR_VALUES, WIDE_BARS
 from tickwise.session import new_run_dir
-from tickwise.sources import quotes, stage_csv, store
+from tickwise.sources import grouped, quotes, stage_csv, store
 from tickwise.sources.tables import read_table, table_path
 from tickwise.streaming import clean_stream, quote_extract, run_stats
 from tickwise.streaming import indicator_stream as stream
@@ -129,10 +129,9 @@ def clean_stage(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     """
     out = out_dir or new_run_dir(spark, "clean")
     raw = _t(spark, base_dir, "raw_bars")
-    validated = clean.with_validation(raw)
-    rejected = clean.rejected_rows(validated)
+    valid, rejected = clean.write_routed(clean.with_validation(raw), f"{out}/validated")
     rejected.write.mode("append").parquet(f"{out}/rejected_bars")
-    clean.enrich(clean.dedupe_bars(clean.valid_rows(validated))).write.mode("overwrite").parquet(f"{out}/clean")
+    clean.enrich(clean.dedupe_bars(valid)).write.mode("overwrite").parquet(f"{out}/clean")
     return (spark.read.schema(CLEAN_BARS).parquet(f"{out}/clean"), spark.read.parquet(f"{out}/rejected_bars"), out)
 
 
@@ -231,6 +230,11 @@ def unusable_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     return quotes.unusable_payloads(_t(spark, base_dir, "quote_payloads"))
 
 
+def quote_value_faults(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Values in quote replies that the stored price columns cannot hold exactly."""
+    return quotes.value_faults(_t(spark, base_dir, "quote_payloads"))
+
+
 def active_stocks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Id, symbol and name of the listings the extract requests."""
     return prices.active_stocks(_t(spark, base_dir, "listings"))
@@ -349,9 +353,10 @@ def _li(spark, base_dir):
     return _t(spark, base_dir, "listings"), _t(spark, base_dir, "indicator_values")
 
 
-def recent_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
+def recent_indicators(spark: SparkSession, base_dir: str, symbol: str | None = None) -> DataFrame:
+    """Stored indicator rows of the last 30 days, of one symbol or else of all."""
     listings, ind = _li(spark, base_dir)
-    return dashboard.recent_indicators(listings, ind, _symbols(listings), newest_indicator_day(ind), days=30)
+    return dashboard.recent_indicators(listings, ind, symbol or _symbols(listings), newest_indicator_day(ind), days=30)
 
 
 def sma_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -602,8 +607,25 @@ def snapshot_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.read_current(spark, f"{out}/snapshots/stock_comparison")
 
 
+def incremental_etl_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored indicator table after the landed replies were merged into the stored prices.
+
+    The tables are put into the form that incremental runs keep up first; a regular run finds them there.
+    """
+    paths = RunPaths(new_run_dir(spark, "incremental-etl"))
+    payloads = _t(spark, base_dir, "quote_payloads")
+    incremental.create_tables(_t(spark, base_dir, "daily_bars"), _t(spark, base_dir, "indicator_values"), paths)
+    stages = incremental.incremental_etl_run(spark, payloads, _run_time(), paths).collect()
+    if stages[-1].status != "SUCCESS":
+        raise RuntimeError(f"stage {stages[-1].transformation_name} failed; see the run log in {paths.run_log}")
+    return grouped.read(spark, paths.indicators, INDICATOR_VALUES)
+
+
+def _run_time() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+
+
 def daily_etl_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Extract, clean, indicators and load from the landed quote replies, one logged row per stage."""
     out = new_run_dir(spark, "daily-etl")
-    run_ts = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    return run_pipeline(spark, _t(spark, base_dir, "quote_payloads"), run_ts, RunPaths(out))
+    return run_pipeline(spark, _t(spark, base_dir, "quote_payloads"), _run_time(), RunPaths(out))

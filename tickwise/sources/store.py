@@ -31,6 +31,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, as a mark."""
+    fs, hpath, _ = _fs(spark, path)
+    fs.create(hpath, True).close()
+
+
 def _versions(spark: SparkSession, table_dir: str) -> list[str]:
     """Names of the version folders, committed or not, newest first."""
     fs, hpath, _ = _fs(spark, table_dir)
