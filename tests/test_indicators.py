@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from functools import reduce
+from itertools import accumulate, pairwise
+from operator import add
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tickwise.operators import indicators
-from tickwise.operators.kernels import advance_stock
+from tickwise.operators.kernels import STREAM_COLUMNS, StockState
 from tickwise.sources.tables import read_table
 
 START = dt.date(2020, 1, 1)
@@ -80,62 +84,31 @@ def r(x, places):
     return math.floor(x * s + 0.5) / s
 
 
+def seeded(values, n, step):
+    """The plain mean of the first ``n`` values, then one step per later value; None before there are ``n``."""
+    means = accumulate(values[n:], step, initial=reduce(add, values[:n]) / n) if len(values) >= n else []
+    return [None] * min(n - 1, len(values)) + list(means)
+
+
+def rounded(values, places=4):
+    return [None if v is None else r(v, places) for v in values]
+
+
 def direct(closes):
-    """Indicators recomputed bar by bar from the definitions, from whole-prefix lists."""
-    out = []
-    ema_state = {12: None, 26: None}
-    lines, signal = [], None
-    gain = loss = None
-    for i in range(len(closes)):
-        bar = i + 1
-        row = {}
-        for n in (10, 20, 50, 200):
-            total = 0.0
-            for c in closes[max(0, i - n + 1):i + 1]:
-                total += c
-            row[f"sma_{n}"] = r(total / n, 4) if bar >= n else None
-        for n in (12, 26):
-            if bar == n:
-                total = 0.0
-                for c in closes[:n]:
-                    total += c
-                ema_state[n] = total / n
-            elif bar > n:
-                ema_state[n] = (closes[i] - ema_state[n]) * (2 / (n + 1)) + ema_state[n]
-            row[f"ema_{n}"] = r(ema_state[n], 4) if bar >= n else None
-        row["macd_line"] = row["macd_signal"] = row["macd_histogram"] = None
-        if bar >= 26:
-            line = r(row["ema_12"] - row["ema_26"], 4)
-            lines.append(line)
-            row["macd_line"] = line
-            if len(lines) == 9:
-                total = 0.0
-                for v in lines:
-                    total += v
-                signal = total / 9
-            elif len(lines) > 9:
-                signal = (line - signal) * (2 / 10) + signal
-            if signal is not None:
-                row["macd_signal"] = r(signal, 4)
-                row["macd_histogram"] = r(line - r(signal, 4), 4)
-        row["rsi"] = None
-        if bar == 15:
-            gains = losses = 0.0
-            for k in range(1, 15):
-                d = closes[k] - closes[k - 1]
-                if d > 0:
-                    gains += d
-                else:
-                    losses += abs(d)
-            gain, loss = gains / 14, losses / 14
-        elif bar > 15:
-            d = closes[i] - closes[i - 1]
-            gain = (gain * 13 + (d if d > 0 else 0)) / 14
-            loss = (loss * 13 + (abs(d) if d < 0 else 0)) / 14
-        if bar >= 15:
-            row["rsi"] = 100.0 if loss == 0 else r(100 - 100 / (1 + gain / loss), 2)
-        out.append(row)
-    return out
+    """The indicators as whole series, each from its definition."""
+    towards = lambda n: lambda mean, x: (x - mean) * (2 / (n + 1)) + mean
+    out = {f"sma_{n}": [None if i < n else r(reduce(add, closes[i - n:i]) / n, 4) for i in range(1, len(closes) + 1)]
+           for n in (10, 20, 50, 200)}
+    out |= {f"ema_{n}": rounded(seeded(closes, n, towards(n))) for n in (12, 26)}
+    line = [r(a - b, 4) for a, b in zip(out["ema_12"], out["ema_26"]) if b is not None]
+    signal = rounded(seeded(line, 9, towards(9)))
+    late = lambda values: [None] * (len(closes) - len(values)) + values
+    out |= {"macd_line": late(line), "macd_signal": late(signal),
+            "macd_histogram": late([None if s is None else r(x - s, 4) for x, s in zip(line, signal)])}
+    moves = [b - a for a, b in pairwise(closes)]
+    up, down = (seeded([max(sign * m, 0.0) for m in moves], 14, lambda mean, x: (mean * 13 + x) / 14) for sign in (1, -1))
+    strength = [None if d is None else 100.0 if d == 0 else r(100 - 100 / (1 + u / d), 2) for u, d in zip(up, down)]
+    return [dict(zip(out, row)) for row in zip(*out.values())], late(strength)
 
 
 def test_matches_direct_recomputation_on_stored_prices(spark, sf01):
@@ -148,8 +121,8 @@ def test_matches_direct_recomputation_on_stored_prices(spark, sf01):
             "macd_histogram", "rsi"]
     checked = 0
     for rows in by_stock.values():
-        expected = direct([x.close_price for x in rows])
-        for row, want in zip(rows, expected):
+        for row, want, rsi in zip(rows, *direct([x.close_price for x in rows])):
+            want["rsi"] = rsi
             for c in cols:
                 assert row[c] == want[c], (row.stock_id, row.price_date, c, row[c], want[c])
                 checked += 1
@@ -167,13 +140,21 @@ def test_independent_of_row_order_and_partitioning(spark, sf01):
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.floats(min_value=0.01, max_value=10_000, allow_nan=False), min_size=1, max_size=80))
 def test_rsi_in_range_and_bands_ordered(closes):
-    out, _ = advance_stock([(str(i), c) for i, c in enumerate(closes)], None)
-    for _, _, values in out:
-        rsi, middle, upper, lower = values[9], values[10], values[11], values[12]
-        if rsi is not None:
-            assert 0 <= rsi <= 100
-        if middle is not None:
-            assert lower <= middle <= upper
+    values = dict(zip(STREAM_COLUMNS, StockState().extend(np.array(closes))))
+    rsi, ready = values["rsi"][15:], slice(19, None)
+    assert ((rsi >= 0) & (rsi <= 100)).all()
+    assert (values["bb_lower"][ready] <= values["bb_middle"][ready]).all()
+    assert (values["bb_middle"][ready] <= values["bb_upper"][ready]).all()
+
+
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.floats(min_value=0.01, max_value=10_000), min_size=1, max_size=300), st.integers(0, 300))
+def test_a_stored_state_goes_on_where_it_stopped(closes, cut):
+    whole = StockState().extend(np.array(closes))
+    first = StockState()
+    before = first.extend(np.array(closes[:cut]))
+    after = StockState(first.to_bytes()).extend(np.array(closes[cut:]))
+    assert np.array_equal(np.concatenate([before, after], axis=1), whole, equal_nan=True)
 
 
 @pytest.mark.parametrize("cut", [30, 120])

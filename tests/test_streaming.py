@@ -38,6 +38,20 @@ def test_indicator_stream_equals_batch_across_restart(spark, raw):
     assert indicator_stream.late_bars(spark, out).count() > 0
 
 
+def test_many_small_batches(spark, raw, monkeypatch):
+    """Merged folders give the same rows, and few are read; late bars reach back over restart points."""
+    monkeypatch.setattr(indicator_stream, "FAN_IN", 2)
+    few = raw.filter("stock_id % 5 = 1")
+    base = new_run_dir(spark, "small-batches-test")
+    land(few, f"{base}/land", 7, ["price_date", "extraction_timestamp"])
+    indicator_stream.indicator_stream(spark, f"{base}/land/*", f"{base}/out")
+    got = indicator_stream.current_indicators(spark, f"{base}/out").select(*indicator_stream.OUTPUT_COLUMNS)
+    want = indicators.with_indicators(clean.clean_bars(few)).select(*indicator_stream.OUTPUT_COLUMNS)
+    assert not diff(got.collect(), want.collect()) and want.count() > 500
+    assert len(indicator_stream.row_folders(spark, f"{base}/out", 0, 7)) == 3  # of 4, 2 and 1 batches
+    assert not any("level" in f for f in indicator_stream.row_folders(spark, f"{base}/out", 6, 7))
+
+
 def test_clean_stream_equals_batch(spark, raw):
     base = new_run_dir(spark, "clean-stream-test")
     land(raw, f"{base}/land", 3, ["stock_id", "extraction_timestamp", "close_price"])

@@ -1,34 +1,38 @@
 """Dashboard snapshots kept current as the indicator stream advances.
 
-After each micro-batch the latest-RSI and stock-comparison rows of the stocks
-that batch touched are recomputed from the listings and from the stored-form
-price and indicator rows of those stocks' applied bars; the rows of every
-other stock carry over from the previous snapshot, since each stock's rows
-depend only on its own bars. Both tables are then replaced by a new version.
-A batch that touches no stock republishes the same tables, so refreshing
-without new input changes nothing.
+After each micro-batch the latest-RSI and stock-comparison rows of the stocks that it touched are computed from the rows it
+wrote: for each of its stocks these run to the newest bar. The rows of all other stocks carry over from the snapshot before.
+Both tables are then replaced by a new version. No batch reads what earlier ones wrote, so its cost depends on its own bars
+and on the number of stocks.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwise.operators import clean, dashboard, reshape
+from tickwise.plans.load import check_price_rows
 from tickwise.sources import store
-from tickwise.streaming.clean_stream import kept_keys
-from tickwise.streaming.indicator_stream import batch_stocks, current_indicators
+from tickwise.streaming.indicator_stream import batch_rows, current_indicators
 
 SNAPSHOTS = ("latest_rsi", "stock_comparison")
 
 
-def applied_wide(spark: SparkSession, stream_dir: str, stocks: DataFrame | None = None) -> DataFrame:
-    """Clean columns and indicator values of the bars the indicator stream has applied (of ``stocks``)."""
-    bars = clean.enrich(clean.expand_keys(kept_keys(spark, f"{stream_dir}/kept", stocks=stocks)))
-    values = current_indicators(spark, stream_dir, stocks).drop("close_price")
-    return bars.join(values, ["stock_id", "price_date"])
+def newest_bars(rows: DataFrame) -> DataFrame:
+    """Each stock's newest bar with its indicators and its change columns.
+
+    It also has the newest RSI: once a stock has one, every later bar does.
+    """
+    newest = rows.groupBy("stock_id").agg(F.max_by(F.struct(*[c for c in rows.columns if c != "stock_id"]), "price_date").alias("r"))
+    change, percent, daily_return = clean.change_columns(F.col("open_price"), F.col("close_price"), F.col("previous_close"))
+    return newest.select("stock_id", "r.*").withColumns(
+        {"price_change": change, "price_change_pct": percent, "daily_return": daily_return})
 
 
 def snapshot_rows(wide: DataFrame, listings: DataFrame, run_ts) -> dict[str, DataFrame]:
+    """Both snapshots from bars with indicators; fails, as the price loader does, on values that can't be stored."""
+    check_price_rows(wide)
     prices = reshape.price_rows(wide, run_ts)
     rows = reshape.stored_indicator_rows(reshape.indicator_candidates(wide))
     return {"latest_rsi": dashboard.latest_rsi(listings, rows),
@@ -38,20 +42,16 @@ def snapshot_rows(wide: DataFrame, listings: DataFrame, run_ts) -> dict[str, Dat
 def refresh_snapshots(spark: SparkSession, stream_dir: str, listings: DataFrame, snapshot_dir: str, run_ts,
                       batch_id: int | None = None) -> None:
     """Replace both snapshot tables; with ``batch_id``, recompute only the stocks that batch touched."""
-    if batch_id is None:
-        fresh = snapshot_rows(applied_wide(spark, stream_dir), listings, run_ts)
-        for name in SNAPSHOTS:
-            store.publish(fresh[name], f"{snapshot_dir}/{name}")
-        return
-    touched = batch_stocks(spark, stream_dir, batch_id)
-    touched_listings = listings.join(touched, "stock_id", "left_semi")
-    fresh = snapshot_rows(applied_wide(spark, stream_dir, touched), touched_listings, run_ts)
+    rows = current_indicators(spark, stream_dir) if batch_id is None else batch_rows(spark, stream_dir, batch_id)
+    newest = newest_bars(rows)
+    touched = listings if batch_id is None else listings.join(newest.select("stock_id"), "stock_id", "left_semi")
+    fresh = snapshot_rows(newest, touched, run_ts)
     for name in SNAPSHOTS:
         table = f"{snapshot_dir}/{name}"
-        if store.current_version(spark, table) is None:
+        if batch_id is None or store.current_version(spark, table) is None:
             merged = fresh[name]
         else:
-            kept = store.read_current(spark, table).join(touched_listings.select("symbol"), "symbol", "left_anti")
+            kept = store.read_current(spark, table).join(touched.select("symbol"), "symbol", "left_anti")
             merged = kept.unionByName(fresh[name])
         store.publish(merged, table)
 
