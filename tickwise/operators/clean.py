@@ -69,14 +69,14 @@ def split_valid(raw: DataFrame, date_range: tuple[int, int] | None = None) -> tu
     return valid_rows(validated), rejected_rows(validated)
 
 
-def write_routed(validated: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Write validated bars once, valid and invalid ones to folders of their own; returns (valid, rejected) read from there.
+def store_validated(validated: DataFrame, folder: str) -> DataFrame:
+    """Write validated bars once, valid and invalid ones to folders of their own, and read them back.
 
-    The raw bars are thus scanned and validated once, however much is done with either part.
+    The raw bars are thus scanned and validated once, however much is done with either part, and ``valid_rows`` and
+    ``rejected_rows`` of the result read only their own folder.
     """
     validated.write.mode("overwrite").partitionBy("is_valid_row").parquet(folder)
-    routed = validated.sparkSession.read.schema(validated.schema).parquet(folder)
-    return valid_rows(routed), rejected_rows(routed)
+    return validated.sparkSession.read.schema(validated.schema).parquet(folder)
 
 
 def dedupe_keys(valid: DataFrame) -> DataFrame:

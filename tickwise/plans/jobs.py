@@ -15,8 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwise.operators import (clean, dashboard, dimension, fundamentals, indicators, monitoring, prices, quality, reshape,
-                                revisions)
+from tickwise.operators import (clean, dashboard, dimension, fundamentals, indicators, monitoring, prices, quality, reconcile,
+                                request_plan, reshape, revisions, strategies)
 from tickwise.operators.common import active
 from tickwise.plans import incremental, load
 from tickwise.plans.pipeline import RunPaths
@@ -129,9 +129,9 @@ def clean_stage(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     """
     out = out_dir or new_run_dir(spark, "clean")
     raw = _t(spark, base_dir, "raw_bars")
-    valid, rejected = clean.write_routed(clean.with_validation(raw), f"{out}/validated")
-    rejected.write.mode("append").parquet(f"{out}/rejected_bars")
-    clean.enrich(clean.dedupe_bars(valid)).write.mode("overwrite").parquet(f"{out}/clean")
+    validated = clean.store_validated(clean.with_validation(raw), f"{out}/validated")
+    clean.rejected_rows(validated).write.mode("append").parquet(f"{out}/rejected_bars")
+    clean.enrich(clean.dedupe_bars(clean.valid_rows(validated))).write.mode("overwrite").parquet(f"{out}/clean")
     return (spark.read.schema(CLEAN_BARS).parquet(f"{out}/clean"), spark.read.parquet(f"{out}/rejected_bars"), out)
 
 
@@ -563,6 +563,47 @@ def repair_stored_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(store.publish(repaired.drop("does_not_fit"), f"{out}/daily_prices"))
 
 
+def plan_quote_requests(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Active stocks that need a new quote request, and how long a reply."""
+    listings, bars = _lb(spark, base_dir)
+    until = as_of or bars.agg(F.max("price_date")).first()[0]
+    return request_plan.plan_requests(listings, bars, _t(spark, base_dir, "quote_payloads"), until)
+
+
+def recover_rejected_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clean stage with bars that were rejected only for how their symbol or date was written."""
+    out = new_run_dir(spark, "recovered")
+    validated = clean.store_validated(clean.with_validation(_t(spark, base_dir, "raw_bars")), f"{out}/validated")
+    bars, rejected = reconcile.recover_rejected(validated, _t(spark, base_dir, "listings"))
+    rejected.write.mode("append").parquet(f"{out}/rejected_bars")
+    bars.write.parquet(f"{out}/clean")
+    return spark.read.parquet(f"{out}/clean")
+
+
+def reconcile_stored_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days on which the stored price table and the clean stage disagree."""
+    return reconcile.reconcile_bars(clean_stage(spark, base_dir)[0], _t(spark, base_dir, "daily_bars"))
+
+
+def migrate_indicator_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored indicator table in its intended form; rows that can't be identified go to a quarantine table."""
+    out = new_run_dir(spark, "migrate")
+    kept, unknown = reconcile.migrate_indicators(_t(spark, base_dir, "indicator_values"))
+    unknown.write.parquet(f"{out}/quarantined_indicators")
+    return spark.read.parquet(store.publish(kept, f"{out}/technical_indicators"))
+
+
+def signal_trades(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every trade that following one of the five signals would have made."""
+    return strategies.signal_trades(_stored_series(spark, base_dir))
+
+
+def sector_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily index of each sector, weighted by market capitalization."""
+    return strategies.sector_index(_stored_series(spark, base_dir), _t(spark, base_dir, "fundamentals"),
+                                   _t(spark, base_dir, "listings"))
+
+
 # Streams and the daily pipeline ---------------------------------------------------------------------
 
 def _table_file(base_dir: str, name: str) -> str:
