@@ -6,6 +6,7 @@ import os
 from collections import Counter
 from math import log10
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,7 +57,7 @@ def test_frequent_words_have_their_own_classes(spark):
     rows = [(i, " ".join(words[:i + 1])) for i in range(40)] * 3
     documents = spark.createDataFrame(rows, "id long, text string").withColumn("held_out", F.lit(False))
     known = language_model.vocabulary(language_model.word_counts(documents), 100)
-    classes = language_model.word_classes(language_model.encoded(documents, known), known)
+    classes, _ = language_model.word_classes(language_model.encoded(documents, known), known)
     assert sum(list(classes).count(c) == 1 for c in classes[:31]) == 31
 
 
@@ -64,3 +65,47 @@ def test_no_training_texts(spark, no_documents):
     assert language_model.score_documents(no_documents, held_out()).count() == 0
     only = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     assert [r.base_score for r in language_model.score_documents(only, F.lit(True)).collect()] == [0.0, 0.0]
+
+
+def test_paths_of_the_tree_are_the_words_shares():
+    """Without context, the choices on a word's path multiply to its share of all tokens."""
+    draw = np.random.default_rng(2)
+    for n in (1, 2, 60):
+        counts, classes = draw.integers(1, 1000, n), draw.integers(0, 8, n)
+        tree = language_model.word_tree(classes, draw.dirichlet(np.ones(4), 8), counts)
+        paths = [slice(a, a + k) for a, k in zip(tree.starts, tree.lengths)]
+        shares = [np.prod(1 / (1 + np.exp(-tree.turns[p] * tree.odds[tree.nodes[p]]))) for p in paths]
+        assert np.allclose(shares, counts / counts.sum(), rtol=1e-4)
+
+
+def test_gradients_are_slopes(spark):
+    """A weight's gradient equals how fast the log probability of all texts changes with it."""
+    ids, bits = [[0, 1, 0, 3], [1, 0, 2, 3], [3]], 16
+    texts = spark.createDataFrame([(i, x) for i, x in enumerate(ids)], "uid long, ids array<int>").repartition(2)
+    tree = language_model.word_tree(np.array([0, 0, 1, 2]), np.full((3, 2), 0.5), np.array([5, 3, 2, 3]))
+    weights = np.random.default_rng(1).normal(0, 0.5, (4, 1 << bits)).astype(np.float32)
+    known = language_model.Vocabulary([b"a", b"b"], np.array([5, 3]))
+    total = lambda w: texts.sparkSession.createDataFrame(
+        language_model.text_scores(texts, w, tree, known, 3, bits).collect()).agg(F.sum("score")).first()[0] * np.log(10)
+    found = language_model.gradients(texts, spark.sparkContext.broadcast((tree, weights)), 4, bits, 2)
+    for k, place in np.argwhere(np.abs(found[0]) > 0.05)[::7]:
+        up, down = weights.copy(), weights.copy()
+        up[k, place] += 0.05
+        down[k, place] -= 0.05
+        assert (total(up) - total(down)) / 0.1 == pytest.approx(found[0, k, place], abs=0.01)
+    assert (found[1] >= 0).all() and found[1].any()
+
+
+def test_more_updates_fit_better(spark, sf001):
+    """Each gradient update raises the probability of the training texts."""
+    rows = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select(
+        F.col("doc_id").alias("id"), "text", F.lit(False).alias("held_out")).na.fill("", ["text"])
+    known = language_model.vocabulary(language_model.word_counts(rows), 5000)
+    texts = language_model.encoded(rows, known).withColumn("uid", F.monotonically_increasing_id()).cache()
+    rare = texts.agg(F.sum(F.size("rare"))).first()[0]
+    tree = language_model.word_tree(*language_model.word_classes(texts, known), np.r_[known.counts, rare, rows.count()] + 1)
+    fits = []
+    for rounds in range(4):
+        weights = language_model.trained_weights(texts, tree, known.rare + 2, 16, rounds)
+        fits.append(language_model.text_scores(texts, weights, tree, known, rows.count(), 16).agg(F.sum("score")).first()[0])
+    assert fits == sorted(fits) and fits[-1] > 0.9 * fits[0]

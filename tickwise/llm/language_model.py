@@ -1,12 +1,15 @@
 """Scoring of texts by a hashed maximum-entropy language model.
 
-The probability of a word is that of its class, given the words before it, times that of the word within its class. Classes
-follow a softmax over hashed features of the context: the last word, the last two, and the second and third last (skips).
-Words too rare for the vocabulary form one class; their share in it comes from their own counts, so no word is cut off.
+A word is reached by a path of binary choices: first to its class, then to the word within it. Each choice is a softmax over
+its two sides, with a weight for every feature of the context: the last word, the last two, and the second and third last
+(skips). Features and choices are hashed into tables of weights, which grow with the training texts and are trained by
+gradient updates over them. Words too rare for the vocabulary end in one place of the tree; their share there comes from
+their own counts, so no word is cut off.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -14,21 +17,26 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.common import materialize, text_of
 
-#: Bounds of what the driver and each task hold of the model: words of at most so many bytes, classes, feature buckets.
-MAX_VOCABULARY, MAX_WORD_BYTES, CLASSES, BUCKETS = 200_000, 64, 64, 1 << 14
+#: Bounds of what the driver and each task hold of the model: words of at most so many bytes, and classes.
+MAX_VOCABULARY, MAX_WORD_BYTES, CLASSES = 200_000, 64, 64
+#: Weights per kind of feature, as powers of two: at least and at most. In between there is one for TOKENS_PER_WEIGHT tokens.
+WEIGHT_BITS, TOKENS_PER_WEIGHT = (16, 20), 4
 #: A word enters the vocabulary from this count on, so that rarer ones teach the model how likely new words are.
 MIN_COUNT = 3
 #: The most frequent words each have a class; the others share classes by the frequent word that marks their texts.
 HEADS = (CLASSES - 2) // 2
 RARE_CLASS, END_CLASS = CLASSES - 2, CLASSES - 1
 FEATURES = 4
-#: Tokens scored at a time, and tokens and distinct keys that a task holds at a time.
-CHUNK, SLICE, HELD = 1024, 1 << 18, 1 << 20
+#: Gradient updates, how much evidence a weight needs to move, and each feature's part of a step.
+ROUNDS, DAMPING, STEP = 3, 4.0, 0.5
+#: Tokens worked on at a time, and tokens and distinct keys that a task holds at a time.
+CHUNK, SLICE, HELD = 1 << 16, 1 << 18, 1 << 20
 
 
 @dataclass
@@ -81,8 +89,8 @@ def encoded(documents: DataFrame, known: Vocabulary) -> DataFrame:
             for row, text in enumerate(batch["text"], 1):
                 tokens = text.as_py().lower().split()
                 ids = np.fromiter(map(numbers.get, tokens, repeat(rare)), np.int32, len(tokens))
-                found.append(np.r_[ids, np.int32(rare + 1)])
                 unknown.append([tokens[i] for i in np.flatnonzero(ids == rare)])
+                found.append(np.r_[ids, np.int32(rare + 1)])
                 held += len(tokens)
                 if row == len(batch) or held > SLICE:
                     offsets = np.r_[0, np.cumsum([len(x) for x in found])].astype(np.int32)
@@ -110,8 +118,8 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             first = last
 
 
-def word_classes(texts: DataFrame, known: Vocabulary) -> np.ndarray:
-    """The class of each word, of the rare word and of the end.
+def word_classes(texts: DataFrame, known: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each word, of the rare word and of the end; and for each class in which texts, by mark, it is found.
 
     A text is marked by its most common frequent word. Any other word joins the class of the mark under which it is
     most frequent, compared with how much text has that mark.
@@ -147,124 +155,200 @@ def word_classes(texts: DataFrame, known: Vocabulary) -> np.ndarray:
     for r in best.select("word", "best.mark").collect():
         classes[r.word] = HEADS + r.mark
     classes[:heads], classes[-2:] = np.arange(heads), (RARE_CLASS, END_CLASS)
-    return classes
+
+    met = np.full((HEADS, HEADS), 1e-3)
+    for r in pairs.filter(F.col("word") < heads).collect():
+        met[r.word, r.mark] += r.n
+    under = met / met.sum(axis=1, keepdims=True)
+    profiles = np.full((CLASSES, HEADS), 1 / HEADS)
+    profiles[:HEADS], profiles[HEADS:2 * HEADS] = under, (met / met.sum(axis=0)).T @ under
+    return classes, profiles
+
+
+@dataclass
+class Tree:
+    """The choices on the way to each word, one after the other: ``nodes``, and ``turns`` of 1 or -1.
+
+    Word i has ``lengths[i]`` of them from ``starts[i]`` on. ``odds`` are the log odds of turn 1 at each node by counts alone.
+    """
+
+    starts: np.ndarray
+    lengths: np.ndarray
+    nodes: np.ndarray
+    turns: np.ndarray
+    odds: np.ndarray
+
+
+def word_tree(classes: np.ndarray, profiles: np.ndarray, counts: np.ndarray) -> Tree:
+    """Within each class join the two rarest parts again and again, so that frequent words get short paths.
+
+    The classes themselves are joined by likeness: those that are found in the same texts first. The first choices on a
+    path thus tell kinds of text apart, such as languages, for which every word of the context speaks.
+    """
+    n = len(counts)
+    total, parent, turn = [*map(float, counts)], [0] * (2 * n - 1), [0] * (2 * n - 1)
+
+    def join(a: int, b: int) -> int:
+        parent[a] = parent[b] = node = len(total)
+        turn[a], turn[b] = -1, 1
+        total.append(total[a] + total[b])
+        return node
+
+    def of_class(words: list[int]) -> int:
+        heap = [(total[w], w) for w in words]
+        heapq.heapify(heap)
+        while len(heap) > 1:
+            node = join(heapq.heappop(heap)[1], heapq.heappop(heap)[1])
+            heapq.heappush(heap, (total[node], node))
+        return heap[0][1]
+
+    def unlike(a: int, b: int) -> float:
+        """The information about texts that is lost when two parts are not told apart."""
+        both = (total[a] * found[a] + total[b] * found[b]) / (total[a] + total[b])
+        return sum(total[x] * (found[x] * np.log(found[x] / both)).sum() for x in (a, b))
+
+    by_class = np.argsort(classes, kind="stable")
+    parts = {of_class(own.tolist()): classes[own[0]] for own in np.split(by_class, np.flatnonzero(np.diff(classes[by_class])) + 1)}
+    found = {part: profiles[c] for part, c in parts.items()}
+    loss = {(a, b): unlike(a, b) for a in found for b in found if a < b}
+    while len(found) > 1:
+        a, b = min(loss, key=loss.get)
+        node = join(a, b)
+        found[node] = (total[a] * found[a] + total[b] * found[b]) / total[node]
+        loss = {pair: x for pair, x in loss.items() if not {a, b} & set(pair)}
+        del found[a], found[b]
+        loss |= {(other, node): unlike(other, node) for other in found if other != node}
+    root = next(iter(found))
+    up, side, sizes = np.array(parent), np.array(turn), np.array(total)
+    steps, at, word = [], np.arange(n), np.arange(n)
+    while len(at):
+        inner = at != root
+        at, word = at[inner], word[inner]
+        steps.append((word, up[at] - n, side[at]))
+        at = up[at]
+    word, nodes, turns = map(np.concatenate, zip(*steps))
+    order = np.argsort(word, kind="stable")
+    lengths = np.bincount(word, minlength=n)
+    odds = np.zeros(max(n - 1, 1))
+    right = side == 1
+    odds[up[right] - n] = np.log(sizes[right])
+    left = side == -1
+    odds[up[left] - n] -= np.log(sizes[left])
+    return Tree(np.cumsum(lengths) - lengths, lengths, nodes[order].astype(np.uint32), turns[order].astype(np.float32),
+                odds.astype(np.float32))
 
 
 def _contexts(ids: np.ndarray, row: np.ndarray, start: int) -> np.ndarray:
-    """The feature bucket of each token for each kind of feature; texts begin with start marks."""
+    """A hash of each token's context for each kind of feature; texts begin with start marks."""
     place = np.arange(len(ids)) + 3 * (row + 1)
-    padded = np.full(len(ids) + 3 * (int(row[-1]) + 1 if len(row) else 0), start, np.uint64)
+    padded = np.full(len(ids) + 3 * (int(row[-1]) + 1 if len(row) else 0), start, np.uint32)
     padded[place] = ids
     one, two, three = (padded[place - k] for k in (1, 2, 3))
-    mixed = lambda x, seed: ((x + np.uint64(seed)) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - 14)
-    return np.stack([mixed(one, 1), mixed(one * np.uint64(1_000_003) + two, 2), mixed(two, 3), mixed(three, 4)]).astype(np.int64)
+    mixed = lambda x, seed: (x + np.uint32(seed)) * np.uint32(0x9E3779B1)
+    spread = lambda x: x ^ (x >> np.uint32(15))
+    return np.stack([spread(mixed(one, 1)), spread(mixed(spread(mixed(one, 5)) + two, 2)), spread(mixed(two, 3)), spread(mixed(three, 4))])
 
 
-def _summed(parts: DataFrame) -> np.ndarray:
-    """Sums of rows of ``CLASSES`` numbers by ``key``, added up by Spark tasks; the driver gets one row per feature bucket."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((FEATURES * BUCKETS, CLASSES), np.int64)
-        for batch in batches:
-            np.add.at(sums, batch["key"].to_numpy(), np.frombuffer(b"".join(batch["n"].to_pylist()), np.int32).reshape(-1, CLASSES))
-        seen = np.flatnonzero(sums.any(axis=1))
-        yield _rows(seen, sums[seen].astype(np.float32))
+def _choices(ids: np.ndarray, row: np.ndarray, tree: Tree, start: int, bits: int):
+    """Per chunk of tokens: the token of each choice on its path, its node and turn, and its weight for each kind of feature."""
+    contexts = _contexts(ids, row, start)
+    for first in range(0, len(ids), CHUNK):
+        own = ids[first:first + CHUNK]
+        lengths = tree.lengths[own]
+        token = np.repeat(np.arange(len(own)), lengths)
+        at = np.arange(len(token)) + np.repeat(tree.starts[own] - (np.cumsum(lengths) - lengths), lengths)
+        nodes = tree.nodes[at]
+        salt = nodes * np.uint32(0x85EBCA6B)
+        places = [((np.repeat(c[first:first + CHUNK], lengths) ^ salt) * np.uint32(0xC2B2AE35)) >> np.uint32(32 - bits) for c in contexts]
+        yield first + token, nodes, tree.turns[at], places
 
-    total = np.zeros((FEATURES * BUCKETS, CLASSES), np.float64)
-    for r in parts.repartition("key").mapInArrow(run, "key long, n binary").collect():
-        total[r.key] = np.frombuffer(r.n, np.float32)
-    return total
 
+def _logits(nodes: np.ndarray, places: list[np.ndarray], tree: Tree, weights: np.ndarray) -> np.ndarray:
+    logits = tree.odds[nodes]
+    for table, place in zip(weights, places):
+        logits += table[place]
+    return logits
 
-def _rows(keys: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(keys), pa.array([x.tobytes() for x in numbers], pa.binary())], ["key", "n"])
 
+def gradients(texts: DataFrame, model: Broadcast, start: int, bits: int, kinds: int) -> np.ndarray:
+    """Sums over the texts of each weight's gradient and, with two ``kinds``, of its curvature.
 
-def first_step(texts: DataFrame, classes: np.ndarray, prior: np.ndarray, start: int, damping: float = 4.0) -> np.ndarray:
-    """Feature weights in closed form, not trained: the log of how often a feature and a class meet, over how often they
-    would if the context did not matter. Both numbers are damped, so that rare features weigh little.
+    Tasks add up slices of the tables for all their texts, and other tasks add up those; the driver gets the sums.
     """
-    sent = texts.sparkSession.sparkContext.broadcast(classes)
+    size = 1 << 14
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(FEATURES * BUCKETS * CLASSES, np.int32)
+        tree, weights = model.value
+        sums = np.zeros((kinds, FEATURES, 1 << bits), np.float32)
         for _, ids, row in _texts(batches):
-            for k, bucket in enumerate(_contexts(ids, row, start)):
-                at = k * BUCKETS * CLASSES
-                total[at:at + BUCKETS * CLASSES] += np.bincount(
-                    bucket * CLASSES + sent.value[ids], minlength=BUCKETS * CLASSES).astype(np.int32)
-        total = total.reshape(-1, CLASSES)
-        seen = np.flatnonzero(total.any(axis=1))
-        for part in np.array_split(seen, len(seen) // 8192 + 1):
-            yield _rows(part, total[part])
+            for _, nodes, turns, places in _choices(ids, row, tree, start, bits):
+                p = 1 / (1 + np.exp(-_logits(nodes, places, tree, weights)))
+                told = [(turns > 0) - p, p * (1 - p)][:kinds]
+                for k, place in enumerate(places):
+                    for out, x in zip(sums, told):
+                        np.add.at(out[k], place, x)
+        flat = sums.reshape(-1, size)
+        for part in np.array_split(np.arange(len(flat)), len(flat) // 64 + 1):
+            yield _rows(part, _shortened(flat[part]))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for key, part in zip(batch["key"].to_pylist(), batch["n"]):
+                sums[key] = sums.get(key, 0) + _lengthened(part.as_py()).astype(np.float64)
+        yield _rows(np.array(list(sums), np.int64), np.array([x.astype(np.float32) for x in sums.values()]))
 
-    together = _summed(texts.select("ids").mapInArrow(run, "key long, n binary"))
-    expected = together.sum(axis=1, keepdims=True) * prior
-    return np.log((together + damping) / (expected + damping)).astype(np.float32)
+    schema, total = "key long, n binary", np.zeros((kinds * FEATURES << bits) // size * size, np.float32).reshape(-1, size)
+    for r in texts.select("ids").mapInArrow(run, schema).repartition("key").mapInArrow(add, schema).collect():
+        total[r.key] = np.frombuffer(r.n, np.float32)
+    return total.reshape(kinds, FEATURES, -1)
 
 
-def trained_scales(texts: DataFrame, table: np.ndarray, classes: np.ndarray, prior: np.ndarray, start: int, rounds: int = 4) -> np.ndarray:
-    """How far to trust each kind of feature when they act together, by ``rounds`` distributed gradient updates.
+def _shortened(numbers: np.ndarray) -> np.ndarray:
+    """The upper half of each 32-bit float, rounded: two or three digits, which do for one task's part of a sum."""
+    return ((numbers.view(np.uint32) + np.uint32(0x8000)) >> np.uint32(16)).astype(np.uint16)
 
-    Every update sums the gradient and curvature of the log likelihood over its own share of the texts; together the
-    updates use each text once.
-    """
-    context = texts.sparkSession.sparkContext
-    sent, scales = context.broadcast((table, classes, np.log(prior).astype(np.float32))), np.full(FEATURES, 1 / FEATURES)
-
-    def update(now: np.ndarray):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            weights, own, log_prior = sent.value
-            gradient, curvature = np.zeros(FEATURES), np.zeros((FEATURES, FEATURES))
-            for _, ids, row in _texts(batches):
-                buckets, target = _contexts(ids, row, start), own[ids]
-                for at in range(0, len(ids), CHUNK):
-                    active = np.stack([weights[b + k * BUCKETS] for k, b in enumerate(buckets[:, at:at + CHUNK])])
-                    y = target[at:at + CHUNK]
-                    p = np.tensordot(now.astype(np.float32), active, 1) + log_prior
-                    np.exp(p, out=p)
-                    p /= p.sum(axis=1, keepdims=True)
-                    means = np.einsum("kij,ij->ki", active, p)
-                    gradient += (active[:, np.arange(len(y)), y] - means).sum(axis=1, dtype=np.float64)
-                    active *= np.sqrt(p, out=p)
-                    active = active.reshape(FEATURES, -1)
-                    curvature += active @ active.T - means @ means.T
-            yield pa.RecordBatch.from_arrays([pa.array([[*gradient, *curvature.ravel()]], pa.list_(pa.float64()))], ["sums"])
-        return run
 
+def _lengthened(data: bytes) -> np.ndarray:
+    return (np.frombuffer(data, np.uint16).astype(np.uint32) << np.uint32(16)).view(np.float32)
+
+
+def _rows(keys: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(keys), pa.array([x.tobytes() for x in numbers], pa.binary())], ["key", "n"])
+
+
+def trained_weights(texts: DataFrame, tree: Tree, start: int, bits: int, rounds: int = ROUNDS, damping: float = DAMPING) -> np.ndarray:
+    """The weights of all features after ``rounds`` gradient updates, from a model of word counts alone.
+
+    A weight moves by its gradient over its curvature, as in Newton's method; ``damping`` holds back weights with little
+    evidence. As the features of a choice act together, each takes its part of the step.
+    """
+    weights, curvature = np.zeros((FEATURES, 1 << bits), np.float32), None
     for r in range(rounds):
-        share = texts.filter(F.pmod(F.xxhash64("uid"), F.lit(rounds)) == r).select("ids")
-        parts = share.mapInArrow(update(scales), "sums array<double>").select(F.posexplode("sums"))
-        sums = np.array([x[1] for x in sorted(parts.groupBy("pos").agg(F.sum("col")).collect())])
-        if len(sums):
-            curvature = sums[FEATURES:].reshape(FEATURES, FEATURES) + np.eye(FEATURES)
-            scales = np.clip(scales + np.linalg.solve(curvature, sums[:FEATURES]), 0, 1.5)
-    return scales
+        model = texts.sparkSession.sparkContext.broadcast((tree, weights))
+        found = gradients(texts, model, start, bits, 1 if r else 2)
+        curvature = found[1] if curvature is None else curvature
+        weights = weights + STEP * (found[0] - damping * weights) / (curvature + damping)
+        model.unpersist()
+    return weights
 
 
-def text_scores(texts: DataFrame, table: np.ndarray, classes: np.ndarray, prior: np.ndarray, known: Vocabulary, ends: int) -> DataFrame:
+def text_scores(texts: DataFrame, weights: np.ndarray, tree: Tree, known: Vocabulary, ends: int, bits: int) -> DataFrame:
     """Per text the sums over its tokens but for what rare words add: ``n_tokens``, ``n_common``, ``base``, ``score``."""
-    counts = np.r_[known.counts, 0, ends]
-    per_class = np.bincount(classes, weights=counts, minlength=CLASSES)
-    within = np.log10(np.maximum(counts, 1) / np.maximum(per_class[classes], 1))
-    within[known.rare] = 0.0
-    sent = texts.sparkSession.sparkContext.broadcast(
-        (table, classes, np.log(prior).astype(np.float32), within, np.log10(counts + 1.0), counts > 0))
-    start = known.rare + 2
+    counts, start = np.r_[known.counts, 0, ends], known.rare + 2
+    sent = texts.sparkSession.sparkContext.broadcast((tree, weights, np.log10(counts + 1.0), counts > 0))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, own, log_prior, inside, base, seen = sent.value
+        tree, weights, base, seen = sent.value
         for batch, ids, row in _texts(batches):
-            buckets, target, told = _contexts(ids, row, start), own[ids], np.empty(len(ids))
-            for at in range(0, len(ids), CHUNK):
-                logits = log_prior + weights[buckets[0, at:at + CHUNK]]
-                for k in range(1, FEATURES):
-                    logits += weights[buckets[k, at:at + CHUNK] + k * BUCKETS]
-                chosen = logits[np.arange(len(logits)), target[at:at + CHUNK]]
-                told[at:at + CHUNK] = (chosen - np.log(np.exp(logits, out=logits).sum(axis=1))) / np.log(10)
+            told = np.zeros(len(batch))
+            for token, nodes, turns, places in _choices(ids, row, tree, start, bits):
+                told -= np.bincount(row[token], minlength=len(batch), weights=np.log1p(
+                    np.exp(-turns * _logits(nodes, places, tree, weights))))
             total = lambda x: np.bincount(row, weights=x, minlength=len(batch))
             yield pa.RecordBatch.from_arrays(
                 [batch["uid"], pa.array(total(None).astype(np.int64)), pa.array(total(seen[ids]).astype(np.int64)),
-                 pa.array(total(base[ids])), pa.array(total(told + inside[ids]))], ["uid", "n_tokens", "n_common", "base", "score"])
+                 pa.array(total(base[ids])), pa.array(told / np.log(10))], ["uid", "n_tokens", "n_common", "base", "score"])
 
     return texts.select("uid", "ids").mapInArrow(run, "uid long, n_tokens long, n_common long, base double, score double")
 
@@ -275,9 +359,10 @@ def score_documents(documents: DataFrame, held_out: Column, id_column: str = "do
 
     Returns one row per input row: ``id``, ``held_out``, ``n_tokens`` (words in lower case and one end), ``n_known`` (those
     seen in training), ``train_tokens``, ``base_score`` (log10 probability by add-one word counts) and ``score`` (that of the
-    model). Counts, classes and weights come from all training texts. The driver holds the vocabulary and the
-    weights, whose sizes are fixed; counts of rare words meet their texts by a shuffle. NULL is an empty text, which has
-    an end alone. A NULL ``held_out`` counts as false. Without training texts every word is new and scores stay defined.
+    model). Counts, classes and weights come from all training texts. The driver holds the vocabulary and the weights, which
+    grow with the training texts up to 2**20 for each kind of feature; counts of rare words meet their texts by a shuffle.
+    NULL is an empty text, which has an end alone. A NULL ``held_out`` counts as false. Without training texts every word is
+    new and scores stay defined.
     """
     rows = documents.select(F.col(id_column).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                             text_of(text_column).alias("text"))
@@ -290,18 +375,14 @@ def score_documents(documents: DataFrame, held_out: Column, id_column: str = "do
     tokens, types = n_words + ends, n_types + (ends > 0)
     rare_tokens, rare_types = n_words - int(known.counts.sum()), n_types - known.rare
 
-    classes = word_classes(training, known)
-    prior = np.bincount(classes, weights=np.r_[known.counts, rare_tokens, ends], minlength=CLASSES) + 1e-3
-    prior[RARE_CLASS] += 1
-    prior /= prior.sum()
-    table = first_step(training, classes, prior, start)
-    scales = trained_scales(training, table, classes, prior, start)
-    table *= np.repeat(scales, BUCKETS)[:, None].astype(np.float32)
+    bits = int(np.clip(np.ceil(np.log2(max(tokens, 1) / TOKENS_PER_WEIGHT)), *WEIGHT_BITS))
+    tree = word_tree(*word_classes(training, known), np.r_[known.counts, rare_tokens, ends] + 1)
+    weights = trained_weights(training, tree, start, bits)
 
     rare = (texts.select("uid", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("uid")
             .agg(F.count("*").alias("n_rare"), F.count("count").alias("n_seen"),
                  F.sum(F.log10(F.coalesce("count", F.lit(0)) + 1)).alias("rare_sum")))
-    scored = (texts.select("uid", "id", "held_out").join(text_scores(texts, table, classes, prior, known, ends), "uid")
+    scored = (texts.select("uid", "id", "held_out").join(text_scores(texts, weights, tree, known, ends, bits), "uid")
               .join(rare, "uid", "left").na.fill(0, ["n_rare", "n_seen", "rare_sum"]))
     return scored.select(
         "id", "held_out", "n_tokens", (F.col("n_common") + F.col("n_seen")).alias("n_known"),
