@@ -250,7 +250,10 @@ def _contexts(ids: np.ndarray, row: np.ndarray, start: int) -> np.ndarray:
 
 
 def _choices(ids: np.ndarray, row: np.ndarray, tree: Tree, start: int, bits: int):
-    """Per chunk of tokens: the token of each choice on its path, its node and turn, and its weight for each kind of feature."""
+    """Per chunk of tokens: the token of each choice on its path, its node and turn, and its weight for each kind of feature.
+
+    Nodes that follow one another share a block of 16 weights, so that the choices of one path find theirs close together.
+    """
     contexts = _contexts(ids, row, start)
     for first in range(0, len(ids), CHUNK):
         own = ids[first:first + CHUNK]
@@ -258,8 +261,9 @@ def _choices(ids: np.ndarray, row: np.ndarray, tree: Tree, start: int, bits: int
         token = np.repeat(np.arange(len(own)), lengths)
         at = np.arange(len(token)) + np.repeat(tree.starts[own] - (np.cumsum(lengths) - lengths), lengths)
         nodes = tree.nodes[at]
-        salt = nodes * np.uint32(0x85EBCA6B)
-        places = [((np.repeat(c[first:first + CHUNK], lengths) ^ salt) * np.uint32(0xC2B2AE35)) >> np.uint32(32 - bits) for c in contexts]
+        salt, low = (nodes >> np.uint32(4)) * np.uint32(0x85EBCA6B), nodes & np.uint32(15)
+        places = [((np.repeat(c[first:first + CHUNK], lengths) ^ salt) * np.uint32(0xC2B2AE35)
+                   >> np.uint32(36 - bits) << np.uint32(4)) | low for c in contexts]
         yield first + token, nodes, tree.turns[at], places
 
 
@@ -267,7 +271,7 @@ def _logits(nodes: np.ndarray, places: list[np.ndarray], tree: Tree, weights: np
     logits = tree.odds[nodes]
     for table, place in zip(weights, places):
         logits += table[place]
-    return logits
+    return np.clip(logits, -30, 30, out=logits)
 
 
 def gradients(texts: DataFrame, model: Broadcast, start: int, bits: int, kinds: int) -> np.ndarray:
@@ -320,16 +324,18 @@ def _rows(keys: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
 def trained_weights(texts: DataFrame, tree: Tree, start: int, bits: int, rounds: int = ROUNDS, damping: float = DAMPING) -> np.ndarray:
     """The weights of all features after ``rounds`` gradient updates, from a model of word counts alone.
 
-    A weight moves by its gradient over its curvature, as in Newton's method; ``damping`` holds back weights with little
-    evidence. As the features of a choice act together, each takes its part of the step.
+    Every update sums over its own share of the texts; together they use each text once. A weight moves by its gradient over
+    its curvature, as in Newton's method; ``damping`` holds back weights with little evidence. As the features of a choice
+    act together, each takes its part of the step.
     """
     weights, curvature = np.zeros((FEATURES, 1 << bits), np.float32), None
     for r in range(rounds):
         model = texts.sparkSession.sparkContext.broadcast((tree, weights))
-        found = gradients(texts, model, start, bits, 1 if r else 2)
+        share = texts.filter(F.pmod(F.xxhash64("uid"), F.lit(rounds)) == r)
+        found = gradients(share, model, start, bits, 1 if r else 2)
         curvature = found[1] if curvature is None else curvature
         weights = weights + STEP * (found[0] - damping * weights) / (curvature + damping)
-        model.unpersist()
+        model.destroy()
     return weights
 
 
