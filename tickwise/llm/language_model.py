@@ -37,6 +37,8 @@ FEATURES = 4
 ROUNDS, DAMPING, STEP = 3, 4.0, 0.5
 #: Tokens worked on at a time, and tokens and distinct keys that a task holds at a time.
 CHUNK, SLICE, HELD = 1 << 16, 1 << 18, 1 << 20
+#: Tokens that a task adds up in the tables of gradients that it sends on.
+GRADIENT_TOKENS = 1 << 21
 
 
 @dataclass
@@ -277,9 +279,10 @@ def _logits(nodes: np.ndarray, places: list[np.ndarray], tree: Tree, weights: np
 def gradients(texts: DataFrame, model: Broadcast, start: int, bits: int, kinds: int) -> np.ndarray:
     """Sums over the texts of each weight's gradient and, with two ``kinds``, of its curvature.
 
-    Tasks add up slices of the tables for all their texts, and other tasks add up those; the driver gets the sums.
+    Tasks add up whole tables for all their texts, and other tasks add up slices of those; the driver gets the sums. As each
+    task sends its tables on, texts are read by one task per GRADIENT_TOKENS or so.
     """
-    size = 1 << 14
+    size, n_tokens = 1 << 14, texts.agg(F.coalesce(F.sum(F.size("ids")), F.lit(0))).first()[0]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, weights = model.value
@@ -303,7 +306,7 @@ def gradients(texts: DataFrame, model: Broadcast, start: int, bits: int, kinds:
         yield _rows(np.array(list(sums), np.int64), np.array([x.astype(np.float32) for x in sums.values()]))
 
     schema, total = "key long, n binary", np.zeros((kinds * FEATURES << bits) // size * size, np.float32).reshape(-1, size)
-    for r in texts.select("ids").mapInArrow(run, schema).repartition("key").mapInArrow(add, schema).collect():
+    for r in texts.select("ids").coalesce(n_tokens // GRADIENT_TOKENS + 1).mapInArrow(run, schema).repartition("key").mapInArrow(add, schema).collect():
         total[r.key] = np.frombuffer(r.n, np.float32)
     return total.reshape(kinds, FEATURES, -1)
 
