@@ -9,8 +9,8 @@ from tickwise.plans.oracles import ORACLE_SQL
 
 from compare import diff
 
-# Sample standard deviation is accumulated differently by the two engines.
-TOLERANT = {"volatility": 1e-12}
+# Deviations and correlations are accumulated differently by the two engines.
+TOLERANT = {"volatility": 1e-12, "return_correlations": 1e-9}
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))

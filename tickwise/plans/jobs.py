@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwise.operators import (clean, dashboard, dimension, fundamentals, indicators, monitoring, prices, quality, reconcile,
+from tickwise.operators import (clean, correlations, dashboard, dimension, fundamentals, indicators, monitoring, prices, quality, reconcile,
                                 request_plan, reshape, revisions, strategies)
 from tickwise.operators.common import active
 from tickwise.plans import incremental, load
@@ -598,6 +598,11 @@ def signal_trades(spark: SparkSession, base_dir: str) -> DataFrame:
     return strategies.signal_trades(_stored_series(spark, base_dir))
 
 
+def return_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How closely the daily returns of every two stocks move together."""
+    return correlations.return_correlations(_stored_series(spark, base_dir))
+
+
 def sector_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily index of each sector, weighted by market capitalization."""
     return strategies.sector_index(_stored_series(spark, base_dir), _t(spark, base_dir, "fundamentals"),

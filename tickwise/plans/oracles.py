@@ -692,4 +692,15 @@ judged AS (SELECT l.*, CASE WHEN n.stock_id IS NULL THEN is_active ELSE trades E
 SELECT stock_id, symbol, company_name, sector, industry, exchange, currency, flag AS is_active, created_at,
        CASE WHEN flag IS DISTINCT FROM is_active THEN (SELECT max(created_at) FROM daily_bars) ELSE updated_at END AS updated_at
 FROM judged""",
+
+    "return_correlations": """
+WITH daily AS (SELECT * FROM daily_bars QUALIFY row_number() OVER (PARTITION BY stock_id, price_date ORDER BY price_id) = 1),
+steps AS (SELECT stock_id, price_date, CAST(close_price AS DOUBLE) AS now, lag(CAST(close_price AS DOUBLE)) OVER w AS last,
+                 lag(price_date) OVER w AS previous_date
+          FROM daily WINDOW w AS (PARTITION BY stock_id ORDER BY price_date)),
+moves AS (SELECT stock_id, price_date, previous_date, now / last - 1 AS r FROM steps WHERE now > 0 AND last > 0)
+SELECT a.stock_id AS stock_a, b.stock_id AS stock_b, count(*) AS common_days,
+       CASE WHEN min(a.r) < max(a.r) AND min(b.r) < max(b.r) THEN corr(a.r, b.r) END AS correlation
+FROM moves a JOIN moves b ON a.price_date = b.price_date AND a.previous_date = b.previous_date AND a.stock_id < b.stock_id
+GROUP BY ALL HAVING count(*) >= 2""",
 }
