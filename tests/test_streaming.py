@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from tickwise.operators import clean, indicators, monitoring
+from tickwise.plans import jobs
 from tickwise.session import new_run_dir
 from tickwise.sources import quotes
 from tickwise.sources.tables import read_table
 from tickwise.streaming import clean_stream, indicator_stream, quote_extract, run_stats
 
 from compare import diff
+from tables import day, table
 
 
 def land(df, folder, parts, cols):
@@ -130,3 +134,21 @@ def test_late_earlier_extraction_repairs_the_stock(spark):
     got = indicator_stream.current_indicators(spark, out).select(*indicator_stream.OUTPUT_COLUMNS)
     assert not diff(got.collect(), want.collect())
     assert indicator_stream.late_bars(spark, out).count() == len(again) + len(revised)
+
+
+@pytest.mark.parametrize("job", [jobs.streaming_daily_run_stats])
+def test_small_files_share_a_batch(spark, monkeypatch, job):
+    """Many small files that wait for a job are one micro-batch, not one each."""
+    base = new_run_dir(spark, "small-files-test")
+    monkeypatch.setattr(jobs, "new_run_dir", lambda *_: f"{base}/out")
+    stamp = dt.datetime(2026, 1, 20, 6)
+    prices = "open_price high_price low_price close_price"
+    for name, fields, *rows in [
+        ("etl_runs", "execution_id job_name status start_time", *[(i, "load", "SUCCESS", stamp) for i in range(6)]),
+        ("listings", "stock_id symbol is_active created_at", (1, "ONE", True, stamp)),
+        ("raw_bars", f"stock_id symbol price_date {prices} volume extraction_timestamp",
+         *[(1, "ONE", day(i).isoformat(), 10, 10, 10, 10, 5, stamp) for i in range(1, 7)]),
+    ]:
+        table(spark, name, fields, *rows).repartition(6).write.parquet(f"{base}/{name}.parquet")
+    assert job(spark, base).count() > 0
+    assert spark.read.format("binaryFile").load(f"{base}/out/_checkpoint/commits").count() == 1

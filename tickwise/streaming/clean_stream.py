@@ -26,7 +26,7 @@ def clean_batch_handler(out_dir: str):
     return handle
 
 
-def clean_stream(spark: SparkSession, raw_path: str, out_dir: str, files_per_trigger: int = 1) -> None:
+def clean_stream(spark: SparkSession, raw_path: str, out_dir: str, files_per_trigger: int | None = 1) -> None:
     stream = read_stream(spark, raw_path, RAW_BARS, files_per_trigger)
     run_to_end(stream, clean_batch_handler(out_dir), f"{out_dir}/_checkpoint")
 

@@ -10,11 +10,18 @@ from pyspark.sql.types import StructType
 
 from tickwise.sources import store
 
+#: Size of the files that a micro-batch takes when their number is left open.
+BATCH_BYTES = 1 << 30
 
-def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_trigger: int = 1) -> DataFrame:
-    """A file stream over ``path`` (a landing folder, or one file) with a declared schema."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(store.as_stream_path(spark, path)))
+
+def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_trigger: int | None = 1) -> DataFrame:
+    """A file stream over ``path`` (a landing folder, or one file) with a declared schema.
+
+    A micro-batch has costs of its own, however few rows it holds. With ``files_per_trigger=None`` it therefore takes as
+    many of the waiting files as make up ``BATCH_BYTES``, so that many small files don't make as many batches.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_trigger is None else ("maxFilesPerTrigger", files_per_trigger)
+    return spark.readStream.schema(schema).option(*limit).parquet(store.as_stream_path(spark, path))
 
 
 @contextmanager

@@ -17,7 +17,7 @@ def extract_batch_handler(out_dir: str):
     return handle
 
 
-def land_quotes(spark: SparkSession, payload_path: str, out_dir: str, files_per_trigger: int = 1) -> None:
+def land_quotes(spark: SparkSession, payload_path: str, out_dir: str, files_per_trigger: int | None = 1) -> None:
     """Run the landing stream over everything present in ``payload_path``; restartable from ``out_dir``."""
     stream = read_stream(spark, payload_path, QUOTE_PAYLOADS, files_per_trigger)
     run_to_end(stream, extract_batch_handler(out_dir), f"{out_dir}/_checkpoint")

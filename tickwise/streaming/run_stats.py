@@ -41,7 +41,7 @@ def stats_batch_handler(out_dir: str):
     return handle
 
 
-def run_stats_stream(spark: SparkSession, runs_path: str, out_dir: str, files_per_trigger: int = 1) -> None:
+def run_stats_stream(spark: SparkSession, runs_path: str, out_dir: str, files_per_trigger: int | None = 1) -> None:
     stream = read_stream(spark, runs_path, ETL_RUNS, files_per_trigger)
     run_to_end(day_counters(stream), stats_batch_handler(out_dir), f"{out_dir}/_checkpoint", output_mode="update")
 
