@@ -136,7 +136,7 @@ def test_late_earlier_extraction_repairs_the_stock(spark):
     assert indicator_stream.late_bars(spark, out).count() == len(again) + len(revised)
 
 
-@pytest.mark.parametrize("job", [jobs.streaming_daily_run_stats])
+@pytest.mark.parametrize("job", [jobs.streaming_daily_run_stats, jobs.indicator_stream])
 def test_small_files_share_a_batch(spark, monkeypatch, job):
     """Many small files that wait for a job are one micro-batch, not one each."""
     base = new_run_dir(spark, "small-files-test")
@@ -145,6 +145,8 @@ def test_small_files_share_a_batch(spark, monkeypatch, job):
     prices = "open_price high_price low_price close_price"
     for name, fields, *rows in [
         ("etl_runs", "execution_id job_name status start_time", *[(i, "load", "SUCCESS", stamp) for i in range(6)]),
+        ("quote_payloads", "payload_id stock_id symbol extraction_timestamp json_response",  # a reply made up for the test
+         *[(i, 1, "ONE", stamp, '{"Time Series (Daily)": {"2026-01-02": {"4. close": "10"}}}') for i in range(6)]),
         ("listings", "stock_id symbol is_active created_at", (1, "ONE", True, stamp)),
         ("raw_bars", f"stock_id symbol price_date {prices} volume extraction_timestamp",
          *[(1, "ONE", day(i).isoformat(), 10, 10, 10, 10, 5, stamp) for i in range(1, 7)]),
