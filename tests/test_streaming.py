@@ -136,7 +136,8 @@ def test_late_earlier_extraction_repairs_the_stock(spark):
     assert indicator_stream.late_bars(spark, out).count() == len(again) + len(revised)
 
 
-@pytest.mark.parametrize("job", [jobs.streaming_daily_run_stats, jobs.indicator_stream, jobs.snapshot_refresh])
+@pytest.mark.parametrize("job", [jobs.streaming_daily_run_stats, jobs.indicator_stream, jobs.snapshot_refresh,
+                                 jobs.streaming_clean_bars, jobs.streaming_quote_extract])
 def test_small_files_share_a_batch(spark, monkeypatch, job):
     """Many small files that wait for a job are one micro-batch, not one each."""
     base = new_run_dir(spark, "small-files-test")
