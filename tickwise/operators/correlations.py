@@ -2,7 +2,8 @@
 
 The result has a row per pair of stocks, so the work is a matrix product, not a join of every bar with every other of its day:
 stocks are dealt into blocks, each pair of blocks goes to one task, and the sums of all its pairs come from a few products of
-whole matrices. A bar is sent once per block, and a task holds the returns of two blocks of stocks.
+whole matrices. A stock is sent once per block, as one row with all its returns, and a task holds the returns of two blocks of
+stocks; what else it needs for the products is made for some days at a time.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 #: Stocks in a block, on average.
 BLOCK_STOCKS = 200
+#: Spans of days that are multiplied at a time.
+SPANS = 1024
 #: Share of the sum of squares that must be left as variance; below it, sums have lost too many digits.
 SAFE_SHARE = 1e-6
 
@@ -38,41 +41,52 @@ def correlation(x: np.ndarray, y: np.ndarray) -> float:
     return float(x @ y / np.sqrt((x @ x) * (y @ y)))
 
 
-def _matrix(rows: pd.DataFrame, spans: int) -> tuple[np.ndarray, np.ndarray]:
-    """The stocks of a block, and their returns with one row per span of days and one column per stock; NaN: none."""
-    stocks, column = np.unique(rows["stock_id"].to_numpy(), return_inverse=True)
-    returns = np.full((spans, len(stocks)), np.nan)
-    returns[rows["span"].to_numpy(), column] = rows["daily_return"].to_numpy()
-    return stocks, returns
+def _matrix(rows: pd.DataFrame, spans: np.ndarray) -> np.ndarray:
+    """The returns of a block's stocks, with one row per span of days and one column per stock; NaN: none."""
+    returns = np.full((len(spans), len(rows)), np.nan)
+    for column, (own, values) in enumerate(zip(rows["spans"], rows["returns"])):
+        returns[np.searchsorted(spans, own), column] = values
+    return returns
+
+
+def _sums(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Over the common days of each stock in ``a`` and each in ``b``: their number, and the sums of x, y, x*x, y*y and x*y."""
+    # A stock's own mean is taken off first: coefficients stay the same, and the sums keep their digits.
+    mean_a, mean_b = np.nanmean(a, axis=0), np.nanmean(b, axis=0)
+    sums = np.zeros((6, a.shape[1], b.shape[1]))
+    for start in range(0, len(a), SPANS):
+        part_a, part_b = a[start:start + SPANS], b[start:start + SPANS]
+        in_a, in_b = (~np.isnan(part_a)).astype(float), (~np.isnan(part_b)).astype(float)
+        x, y = np.nan_to_num(part_a - mean_a), np.nan_to_num(part_b - mean_b)
+        for i, (left, right) in enumerate([(in_a, in_b), (x, in_b), (in_a, y), (x * x, in_b), (in_a, y * y), (x, y)]):
+            sums[i] += left.T @ right
+    return sums
 
 
 def block_correlations(min_days: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """For the returns of two blocks (or of one, paired with itself): a row per pair of stocks."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.assign(span=pd.factorize(rows["span"])[0])
-        spans, left = int(rows["span"].max()) + 1, rows["block"] == rows["block_a"]
+        left = rows["block"] == rows["block_a"]
         one = rows["block_a"].iat[0] == rows["block_b"].iat[0]
-        stocks_a, a = _matrix(rows[left], spans)
-        stocks_b, b = (stocks_a, a) if one else _matrix(rows[~left], spans)
-        if not len(stocks_a) or not len(stocks_b):
+        rows_a, rows_b = rows[left], rows[left if one else ~left]
+        if not len(rows_a) or not len(rows_b):
             return pd.DataFrame({"stock_a": [], "stock_b": [], "common_days": [], "correlation": []})
 
-        in_a, in_b = (~np.isnan(a)).astype(float), (~np.isnan(b)).astype(float)
-        # A stock's own mean is taken off first: coefficients stay the same, and the sums keep their digits.
-        x, y = (np.nan_to_num(m - np.nanmean(m, axis=0)) for m in (a, b))
-        days = in_a.T @ in_b
-        sum_x, sum_y = x.T @ in_b, in_a.T @ y
-        squares_x, squares_y = (x * x).T @ in_b, in_a.T @ (y * y)
+        stocks_a, stocks_b = rows_a["stock_id"].to_numpy(), rows_b["stock_id"].to_numpy()
+        spans = np.unique(np.concatenate(rows["spans"].tolist()))
+        a = _matrix(rows_a, spans)
+        b = a if one else _matrix(rows_b, spans)
+        days, sum_x, sum_y, squares_x, squares_y, products = _sums(a, b)
         with np.errstate(divide="ignore", invalid="ignore"):
             var_x, var_y = squares_x - sum_x * sum_x / days, squares_y - sum_y * sum_y / days
-            found = (x.T @ y - sum_x * sum_y / days) / np.sqrt(var_x * var_y)
+            found = (products - sum_x * sum_y / days) / np.sqrt(var_x * var_y)
         safe = (var_x > SAFE_SHARE * squares_x) & (var_y > SAFE_SHARE * squares_y) & np.isfinite(found)
 
         wanted = days >= min_days
         if one:
             wanted &= np.triu(np.ones_like(wanted), 1)
         for i, j in np.argwhere(wanted & ~safe):
-            both = (in_a[:, i] * in_b[:, j]) > 0
+            both = ~np.isnan(a[:, i] + b[:, j])
             found[i, j] = correlation(a[both, i], b[both, j])
         i, j = np.nonzero(wanted)
         return pd.DataFrame({"stock_a": np.minimum(stocks_a[i], stocks_b[j]), "stock_b": np.maximum(stocks_a[i], stocks_b[j]),
@@ -92,7 +106,8 @@ def return_correlations(series: DataFrame, min_days: int = 2, block_stocks: int
     block = F.pmod(F.xxhash64("stock_id"), F.lit(blocks)).cast("int")
     # The days that a return spans, as one number: its date and how many days lie between.
     span = F.shiftleft(F.unix_date("price_date").cast("long"), 20) + F.datediff("price_date", "previous_date")
-    sent = (returns.select("stock_id", "daily_return", span.alias("span"), block.alias("block"))
+    stocks = returns.groupBy("stock_id").agg(F.collect_list(F.struct(span.alias("span"), "daily_return")).alias("r"))
+    sent = (stocks.select("stock_id", F.col("r.span").alias("spans"), F.col("r.daily_return").alias("returns"), block.alias("block"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
             .withColumn("block_a", F.least("block", "other")).withColumn("block_b", F.greatest("block", "other")).drop("other"))
     pairs = sent.groupBy("block_a", "block_b").applyInPandas(
