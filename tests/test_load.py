@@ -61,6 +61,24 @@ def test_price_loader_checks_before_writing(spark):
     assert store.current_version(spark, f"{out}/prices_bad") is None
 
 
+def bars_beyond_packed_ids(spark):
+    """Made-up bars of stocks with very large or negative ids, and of a day far ahead."""
+    price = ", ".join(f"2D {c}" for c in ("open_price", "high_price", "low_price", "close_price"))
+    return spark.sql("select * from values (7L, date'2026-01-02'), (5000000000001L, date'2026-01-02'), (-3L, date'2026-01-02'),"
+                     " (7L, date'9999-12-31') as t(stock_id, price_date)").selectExpr(
+        "*", *price.split(", "), "5L volume", "0D daily_return", "0D price_change", "0D price_change_pct").repartition(3)
+
+
+def ids_by_key(table):
+    return {(r.stock_id, r.price_date): r.price_id for r in table.collect()}
+
+
+def test_bars_whose_keys_fit_no_packed_id_are_stored(spark):
+    table = load.load_daily_prices(bars_beyond_packed_ids(spark), RUN_TS, f"{new_run_dir(spark, 'load-test')}/prices").table
+    ids = ids_by_key(table)
+    assert len(ids) == len(set(ids.values())) == 4 and None not in ids.values()
+
+
 def test_row_ids_stable_and_distinct(spark, sf01):
     bars = clean.clean_bars(read_table(spark, sf01, "raw_bars"))
     a = dimension.assign_row_ids(bars)
