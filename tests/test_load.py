@@ -79,6 +79,14 @@ def test_bars_whose_keys_fit_no_packed_id_are_stored(spark):
     assert len(ids) == len(set(ids.values())) == 4 and None not in ids.values()
 
 
+def test_merged_bars_whose_keys_fit_no_packed_id_get_new_ids(spark):
+    bars = bars_beyond_packed_ids(spark)
+    table = load.load_daily_prices(bars, RUN_TS, f"{new_run_dir(spark, 'load-test')}/prices").table
+    more = reshape.price_rows(bars.unionByName(bars.withColumn("stock_id", F.col("stock_id") - 20)), RUN_TS)
+    merged = ids_by_key(dimension.upsert_daily_prices(table, more, RUN_TS))
+    assert len(merged) == len(set(merged.values())) == 8 and ids_by_key(table).items() <= merged.items()
+
+
 def test_row_ids_stable_and_distinct(spark, sf01):
     bars = clean.clean_bars(read_table(spark, sf01, "raw_bars"))
     a = dimension.assign_row_ids(bars)
